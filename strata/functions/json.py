@@ -204,3 +204,33 @@ def vget(v: Column, path: str, type_name: str) -> Column:
 def vkind(v: Column) -> Column:
     """Upper-case type name of a variant value ('OBJECT<...>', 'ARRAY<...>', 'STRING', ...)."""
     return F.schema_of_variant(v)
+
+
+def descend_py(text, path):
+    """Records after descending a dotted ``path`` into a JSON record.
+
+    At each step an object holding the key is replaced by its value;
+    anything else stays as it is.  An array result yields each element
+    (one level); otherwise the single result.  Canonical JSON texts.
+    """
+    if text is None:
+        return None
+    try:
+        value = loads(text)
+    except (ValueError, TypeError, RecursionError):
+        return None
+    for step in [s for s in (path or "").split(".") if s]:
+        if isinstance(value, dict) and step in value:
+            value = value[step]
+    items = value if isinstance(value, list) else [value]
+    return [dumps(v) for v in items]
+
+
+@pandas_udf(ArrayType(StringType()))
+def _descend(text: pd.Series, path: pd.Series) -> pd.Series:
+    return pd.Series([descend_py(t, p) for t, p in zip(text, path)], dtype=object)
+
+
+def descend_records(text: Column, path: str) -> Column:
+    """Array of canonical record texts after descending ``path`` (see :func:`descend_py`)."""
+    return _descend(text, F.lit(path))

@@ -1,0 +1,7 @@
+"""Reference SQL of the jobs whose result plain SQL can state.
+
+Each statement reads the staged tables registered as views under their
+own names.  Tests compare the jobs with these statements.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
