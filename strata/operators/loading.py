@@ -275,3 +275,52 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def materialize_rows(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` so later actions see exactly the same rows (and ids)."""
     return materialize(df)
+
+
+# Reference SQL (DuckDB) over the staged tables registered as views.  New
+# keys get ids above the target's largest in key order, as the merge
+# assigns them.
+
+UPSERT_LATEST_LISTING_SQL = """
+WITH batch AS (
+  SELECT coin_id, symbol, name, _extracted_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY id DESC) AS rn
+    FROM coin_listings WHERE _extracted_at = (SELECT max(_extracted_at) FROM coin_listings)) WHERE rn = 1
+),
+inserted AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM coin_registry) + row_number() OVER (ORDER BY b.coin_id) AS id,
+         b.coin_id, b.symbol, b.name, CAST(NULL AS VARCHAR) AS image_url, b._extracted_at
+  FROM batch b WHERE NOT EXISTS (SELECT 1 FROM coin_registry r WHERE r.coin_id = b.coin_id)
+)
+SELECT r.id, r.coin_id,
+       CASE WHEN b.coin_id IS NULL THEN r.symbol ELSE b.symbol END AS symbol,
+       CASE WHEN b.coin_id IS NULL THEN r.name ELSE b.name END AS name,
+       r.image_url,
+       CASE WHEN b.coin_id IS NULL THEN r._extracted_at ELSE b._extracted_at END AS _extracted_at
+FROM coin_registry r LEFT JOIN batch b ON r.coin_id = b.coin_id
+UNION ALL SELECT * FROM inserted
+"""
+
+INSERT_IF_ABSENT_SQL = """
+WITH src AS (
+  SELECT coin_id, symbol, name, _extracted_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY _extracted_at DESC, id DESC) AS rn
+    FROM coin_listings) WHERE rn = 1
+)
+SELECT (SELECT coalesce(max(id), 0) FROM coin_registry) + row_number() OVER (ORDER BY s.coin_id) AS id,
+       s.coin_id, s.symbol, s.name, s._extracted_at
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM coin_registry r WHERE r.coin_id = s.coin_id)
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'market_snapshots' AS table_name, count(*) AS row_count FROM market_snapshots
+UNION ALL SELECT 'coin_listings', count(*) FROM coin_listings
+UNION ALL SELECT 'coin_registry', count(*) FROM coin_registry
+UNION ALL SELECT 'global_snapshots', count(*) FROM global_snapshots
+UNION ALL SELECT 'trending_snapshots', count(*) FROM trending_snapshots
+UNION ALL SELECT 'book_works', count(*) FROM book_works
+UNION ALL SELECT 'job_runs', count(*) FROM job_runs
+UNION ALL SELECT 'api_responses', count(*) FROM api_responses
+"""
+
+BULK_LOAD_SQL = "SELECT count(*) AS rows_written FROM market_snapshots"

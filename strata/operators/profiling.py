@@ -528,3 +528,163 @@ def distinct_coins_approx(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("coin_id", rsd).alias("coins"))
         .select("extract_date", "rows", F.least("coins", "rows").cast("long").alias("coins"))
     )
+
+
+# Reference SQL (DuckDB) over the staged tables registered as views.
+
+LATEST_PER_KEY_SQL = """
+SELECT id, coin_id, symbol, name, current_price, market_cap, market_cap_rank, total_volume,
+       price_change_percentage_24h, circulating_supply, ath, ath_change_percentage, last_updated
+FROM (SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY last_updated DESC NULLS FIRST, id DESC) AS rn
+      FROM market_snapshots)
+WHERE rn = 1
+"""
+
+TOP_RANKED_COINS_SQL = f"""
+SELECT coin_id, symbol, name, market_cap_rank, current_price,
+       CAST(market_cap AS DOUBLE) / 1e9 AS market_cap_billions,
+       CAST(total_volume AS DOUBLE) / 1e9 AS total_volume_billions,
+       price_change_percentage_24h, ath, ath_change_percentage
+FROM ({LATEST_PER_KEY_SQL}) WHERE market_cap_rank IS NOT NULL
+ORDER BY market_cap_rank, coin_id LIMIT 10
+"""
+
+TOP_VOLUME_COINS_SQL = f"""
+SELECT coin_id, symbol, name, CAST(total_volume AS DOUBLE) / 1e9 AS total_volume_billions, market_cap_rank
+FROM ({LATEST_PER_KEY_SQL}) WHERE total_volume IS NOT NULL
+ORDER BY total_volume DESC, coin_id LIMIT 10
+"""
+
+PRICE_DIRECTION_SQL = f"""
+SELECT coin_id, price_change_percentage_24h,
+       CASE WHEN price_change_percentage_24h >= 0 THEN 'gain'
+            WHEN price_change_percentage_24h < 0 THEN 'loss' END AS direction
+FROM ({TOP_RANKED_COINS_SQL})
+"""
+
+ATH_DISTANCE_SQL = f"""
+SELECT coin_id, upper(symbol) AS symbol_upper, ath, current_price, ath_change_percentage,
+       max(ath) OVER () AS max_ath
+FROM ({TOP_RANKED_COINS_SQL})
+"""
+
+MOST_EDITED_BOOKS_SQL = """
+SELECT id, olid, title, subject, edition_count FROM book_works
+WHERE edition_count IS NOT NULL ORDER BY edition_count DESC, id LIMIT 15
+"""
+
+SUBJECT_COUNTS_SQL = """
+SELECT subject, count(*) AS count FROM book_works WHERE subject IS NOT NULL
+GROUP BY subject ORDER BY count DESC, subject
+"""
+
+KEY_CARDINALITY_SQL = """
+SELECT count(*) AS total_rows, count(DISTINCT coin_id) AS distinct_coin_ids FROM coin_listings
+"""
+
+LENGTH_DISTRIBUTION_SQL = """
+SELECT CAST(length(symbol) AS INTEGER) AS symbol_length, count(*) AS count
+FROM coin_listings WHERE symbol IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+DECADE_COUNTS_SQL = """
+SELECT CAST(floor(first_publish_year / 10) * 10 AS INTEGER) AS decade, count(*) AS count
+FROM book_works WHERE first_publish_year > 0 GROUP BY 1 ORDER BY 1
+"""
+
+YEAR_STATS_SQL = """
+SELECT CAST(min(first_publish_year) AS INTEGER) AS min_year, CAST(max(first_publish_year) AS INTEGER) AS max_year,
+       avg(CAST(first_publish_year AS DOUBLE)) AS mean_year
+FROM book_works WHERE first_publish_year > 0
+"""
+
+PRIMARY_AUTHOR_SQL = """
+SELECT id,
+  CASE WHEN json_valid(authors) AND json_type(authors) = 'ARRAY' AND json_array_length(authors) > 0
+            AND json_type(json_extract(authors, '$[0]')) = 'OBJECT'
+       THEN CASE WHEN NOT json_exists(json_extract(authors, '$[0]'), '$.name') THEN 'Unknown'
+                 WHEN json_type(json_extract(authors, '$[0].name')) = 'VARCHAR'
+                 THEN json_extract_string(authors, '$[0].name') END
+  END AS primary_author
+FROM book_works
+"""
+
+TOP_AUTHORS_SQL = f"""
+SELECT primary_author AS author, count(*) AS count FROM ({PRIMARY_AUTHOR_SQL})
+WHERE primary_author IS NOT NULL GROUP BY 1 ORDER BY count DESC, author LIMIT 15
+"""
+
+FLAG_SHARES_SQL = """
+WITH flags AS (
+  SELECT 'public_scan' AS flag, public_scan AS value FROM book_works
+  UNION ALL SELECT 'has_fulltext', has_fulltext FROM book_works
+)
+SELECT flag, value, count(*) AS count,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY flag) AS percentage
+FROM flags WHERE value IS NOT NULL GROUP BY flag, value
+"""
+
+CATALOG_SUMMARY_SQL = f"""
+SELECT count(*) AS total_books,
+       count(DISTINCT b.subject) AS distinct_subjects,
+       count(DISTINCT a.primary_author) AS distinct_authors,
+       count(*) FILTER (WHERE b.public_scan) AS public_scan_true,
+       100.0 * count(*) FILTER (WHERE b.public_scan) / nullif(count(b.public_scan), 0) AS public_scan_pct,
+       count(*) FILTER (WHERE b.has_fulltext) AS has_fulltext_true,
+       100.0 * count(*) FILTER (WHERE b.has_fulltext) / nullif(count(b.has_fulltext), 0) AS has_fulltext_pct
+FROM book_works b JOIN ({PRIMARY_AUTHOR_SQL}) a USING (id)
+"""
+
+_LATEST_NUMERIC_LONG = f"""
+SELECT column_name, x FROM (
+  SELECT CAST(current_price AS DOUBLE) AS current_price, CAST(market_cap AS DOUBLE) AS market_cap,
+         CAST(market_cap_rank AS DOUBLE) AS market_cap_rank, CAST(total_volume AS DOUBLE) AS total_volume,
+         CAST(price_change_percentage_24h AS DOUBLE) AS price_change_percentage_24h,
+         CAST(circulating_supply AS DOUBLE) AS circulating_supply, CAST(ath AS DOUBLE) AS ath,
+         CAST(ath_change_percentage AS DOUBLE) AS ath_change_percentage
+  FROM ({LATEST_PER_KEY_SQL})
+) UNPIVOT INCLUDE NULLS (x FOR column_name IN (current_price, market_cap, market_cap_rank, total_volume,
+  price_change_percentage_24h, circulating_supply, ath, ath_change_percentage))
+"""
+
+DESCRIBE_SQL = f"""
+SELECT column_name, count(x) AS count, avg(x) AS mean,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+       max(x) AS max
+FROM ({_LATEST_NUMERIC_LONG}) GROUP BY column_name
+"""
+
+BOX_STATS_SQL = f"""
+WITH v AS (SELECT CAST(price_change_percentage_24h AS DOUBLE) AS x FROM ({LATEST_PER_KEY_SQL})
+           WHERE price_change_percentage_24h IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v)
+SELECT q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       (SELECT min(x) FROM v WHERE x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       (SELECT max(x) FROM v WHERE x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       CASE WHEN q.n > 0 THEN (SELECT count(*) FROM v WHERE x < q.q1 - 1.5 * (q.q3 - q.q1)
+                                                       OR x > q.q3 + 1.5 * (q.q3 - q.q1)) END AS outliers
+FROM q
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH l AS (
+  SELECT row_number() OVER () AS rid, CAST(current_price AS DOUBLE) AS current_price,
+         CAST(market_cap AS DOUBLE) AS market_cap, CAST(total_volume AS DOUBLE) AS total_volume,
+         CAST(price_change_percentage_24h AS DOUBLE) AS price_change_percentage_24h,
+         CAST(circulating_supply AS DOUBLE) AS circulating_supply
+  FROM ({LATEST_PER_KEY_SQL})
+),
+u AS (SELECT rid, column_name, x FROM l UNPIVOT INCLUDE NULLS (x FOR column_name IN
+      (current_price, market_cap, total_volume, price_change_percentage_24h, circulating_supply))),
+p AS (SELECT a.column_name AS column_a, b.column_name AS column_b,
+             CASE WHEN a.x IS NOT NULL AND b.x IS NOT NULL THEN a.x END AS xa,
+             CASE WHEN a.x IS NOT NULL AND b.x IS NOT NULL THEN b.x END AS xb
+      FROM u a JOIN u b USING (rid))
+SELECT column_a, column_b, count(xa) AS n,
+       CASE WHEN count(xa) < 2 OR stddev_samp(xa) = 0 OR stddev_samp(xb) = 0 THEN NULL
+            WHEN column_a = column_b THEN 1.0
+            ELSE covar_samp(xa, xb) / (stddev_samp(xa) * stddev_samp(xb)) END AS correlation
+FROM p GROUP BY column_a, column_b
+"""

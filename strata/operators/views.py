@@ -115,3 +115,52 @@ def load_summary(jobs: DataFrame) -> DataFrame:
         F.sum(F.col("records_loaded").cast("long")).alias("total_loaded"),
         F.max("finished_at").alias("last_run"),
     )
+
+
+# Reference SQL (DuckDB) over the staged tables registered as views.
+
+BOOKS_BY_SUBJECT_SQL = """
+SELECT subject, count(*) AS total_books,
+       CAST(min(first_publish_year) AS INTEGER) AS earliest_published,
+       CAST(max(first_publish_year) AS INTEGER) AS latest_published
+FROM book_works WHERE subject IS NOT NULL
+GROUP BY subject ORDER BY total_books DESC, subject
+"""
+
+TRENDING_SQL = """
+SELECT coin_id, name, symbol, market_cap_rank, score, price_btc, _extracted_at
+FROM trending_snapshots ORDER BY score DESC NULLS FIRST, id
+"""
+
+TRENDING_BY_RANK_SQL = """
+SELECT coin_id, name, symbol, market_cap_rank, score
+FROM trending_snapshots ORDER BY market_cap_rank ASC NULLS LAST, id
+"""
+
+GLOBAL_LATEST_SQL = """
+SELECT active_cryptocurrencies, markets, total_market_cap_usd, total_volume_usd, bitcoin_dominance_pct,
+       ethereum_dominance_pct, market_cap_change_pct_24h, updated_at, _extracted_at
+FROM global_snapshots ORDER BY _extracted_at DESC, id DESC LIMIT 1
+"""
+
+LATEST_JOBS_SQL = """
+SELECT id, job_name, source_api, endpoint, status, records_extracted, records_loaded, error_message,
+       started_at, finished_at, duration_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY started_at DESC, id DESC) AS rn FROM job_runs)
+WHERE rn = 1
+"""
+
+RECENT_JOBS_SQL = f"""
+SELECT id, job_name, source_api, status, records_extracted, records_loaded, started_at, finished_at, duration_seconds
+FROM ({LATEST_JOBS_SQL}) ORDER BY started_at DESC, id DESC LIMIT 20
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT source_api, count(*) AS total_jobs,
+       count(*) FILTER (WHERE status = 'success') AS successful_jobs,
+       count(*) FILTER (WHERE status = 'failed') AS failed_jobs,
+       CAST(sum(records_extracted) AS BIGINT) AS total_extracted,
+       CAST(sum(records_loaded) AS BIGINT) AS total_loaded,
+       max(finished_at) AS last_run
+FROM job_runs WHERE status IN ('success', 'failed') GROUP BY source_api
+"""

@@ -58,3 +58,11 @@ def ingest_stats(responses: DataFrame, records: DataFrame) -> DataFrame:
     return requests.join(recs, keys, "left").select(
         requests["source_api"], requests["endpoint"], "requests", F.coalesce("records", F.lit(0)).cast("long").alias("records")
     )
+
+
+# Reference SQL (DuckDB) over the staged tables registered as views.
+RAW_LANDING_SQL = """
+SELECT response_id, source_api, endpoint, request_id, page_no, body AS raw_payload,
+       fetched_at AS extracted_at, landed_at AS loaded_at
+FROM api_responses WHERE status_code = 200
+"""

@@ -25,3 +25,13 @@ def sql_scan(spark: SparkSession, query: str, params: dict | None = None, **fram
 def coin_window(spark: SparkSession, snapshots: DataFrame, coin: str, start, stop) -> DataFrame:
     """Snapshots of one coin (exact match) with ``start <= last_updated < stop``."""
     return sql_scan(spark, COIN_WINDOW_SQL, {"coin": coin, "start": start, "stop": stop}, snapshots=snapshots)
+
+
+# Reference SQL (DuckDB) of the coin-window scan with the jobs' parameters.
+COIN_WINDOW_ORACLE_SQL = """
+SELECT id, coin_id, symbol, name, current_price, market_cap, market_cap_rank, total_volume,
+       last_updated, _extracted_at, _loaded_at
+FROM market_snapshots
+WHERE coin_id = 'aurelia' AND last_updated >= TIMESTAMPTZ '2026-02-01 00:00:00+00'
+  AND last_updated < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""
