@@ -104,7 +104,14 @@ class Warehouse:
 
     # data ------------------------------------------------------------------
     def table(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(namespace, table))
+        """Read a table, refreshing its file listing first.
+
+        Streaming micro-batches write through a cloned session, so a listing
+        cached in this session may be stale.
+        """
+        name = self.name(namespace, table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
         """Append rows, matching the table's columns by name."""
