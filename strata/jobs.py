@@ -249,7 +249,6 @@ def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def _seeded_dimension(spark, folder, job: str) -> Warehouse:
     wh = scratch_warehouse(spark, job)
-    wh.create_all()
     wh.append(_read(spark, folder, "coin_registry"), "dim", "dim_coins")
     return wh
 
@@ -350,7 +349,7 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
 def _star_inputs(spark, folder):
     """Fact, dimension and calendar computed from the staged tables without writing."""
     use_utc(spark)
-    dim = loading.materialize_rows(_dimension(spark, folder))
+    dim = _dimension(spark, folder)
     facts, _ = warehouse.fact_candidates(_read(spark, folder, "market_snapshots"), dim)
     return facts, dim, warehouse.calendar(spark)
 

@@ -29,6 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, prefix: str = ""):
         self.spark = spark
         self.prefix = prefix
+        self._known: set[tuple[str, str]] = set()
+        self._databases: set[str] = set()
 
     def database(self, namespace: str) -> str:
         return f"{self.prefix}{namespace}"
@@ -37,16 +39,27 @@ class Warehouse:
         return f"`{self.database(namespace)}`.`{table}`"
 
     # lifecycle -------------------------------------------------------------
+    def create_namespace(self, namespace: str) -> None:
+        db = self.database(namespace)
+        if db not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+            self._databases.add(db)
+
     def create_namespaces(self) -> None:
         for ns in NAMESPACES:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(ns)}`")
+            self.create_namespace(ns)
 
     def create_table(self, namespace: str, table: str, columns_ddl: str, partition_by=()) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(namespace)}`")
-        part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({columns_ddl}) USING parquet{part}"
-        )
+        """Create a Parquet table unless it exists (known tables skip the catalog)."""
+        if (namespace, table) in self._known:
+            return
+        self.create_namespace(namespace)
+        if not self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}"):
+            part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name(namespace, table)} ({columns_ddl}) USING parquet{part}"
+            )
+        self._known.add((namespace, table))
 
     def create_all(self, quarantine: bool = True) -> "Warehouse":
         """Create the namespaces and every declared table that is absent."""
@@ -63,7 +76,12 @@ class Warehouse:
         return self.name(namespace, table)
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
+        if (namespace, table) in self._known:
+            return True
+        found = self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
+        if found:
+            self._known.add((namespace, table))
+        return found
 
     def columns(self, namespace: str, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(table, self.database(namespace))]
@@ -101,6 +119,7 @@ class Warehouse:
                 raise ValueError(f"{self.name(dns, dt)} references {self.name(namespace, table)}")
             self.drop(dns, dt, cascade=True)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(namespace, table)}")
+        self._known.discard((namespace, table))
 
     # data ------------------------------------------------------------------
     def table(self, namespace: str, table: str) -> DataFrame:
@@ -115,9 +134,15 @@ class Warehouse:
 
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
         """Append rows, matching the table's columns by name."""
-        name = self.ensure(namespace, table) if not self.exists(namespace, table) else self.name(namespace, table)
+        name = self._target(namespace, table)
         df.select(*self._shaped(df, name)).write.insertInto(name)
 
+    def _target(self, namespace: str, table: str) -> str:
+        """Qualified name of a table to write, creating a declared table if absent."""
+        if self.exists(namespace, table):
+            return self.name(namespace, table)
+        return self.ensure(namespace, table)
+
     def _shaped(self, df: DataFrame, name: str):
         """The table's columns from ``df`` by name, cast to the table's types (absent ones null)."""
         target = self.spark.table(name)
@@ -132,7 +157,7 @@ class Warehouse:
         ``df`` is checkpointed first, so the overwrite never reads the files it deletes.
         Returns the checkpointed rows.
         """
-        name = self.ensure(namespace, table) if not self.exists(namespace, table) else self.name(namespace, table)
+        name = self._target(namespace, table)
         fixed = materialize(df.select(*self._shaped(df, name)))
         fixed.write.insertInto(name, overwrite=True)
         return fixed
