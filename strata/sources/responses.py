@@ -22,11 +22,12 @@ Paging modes and their stop rules:
             URL on the same scheme and host as page 1's; empty pages do not
             stop.
 
-Scale notes: the heavy bodies are shuffled once, by ``(request_id,
-page_no)``, in the page-selection aggregate (so a huge chain is spread over
-many tasks).  The stop rules run a window per chain over page metadata only
-(a few numbers per page), and the bodies of read pages are joined back on
-the same key, which needs no second shuffle of the bodies.
+Scale notes: bodies are parsed once map-side into a few numbers per
+response; choosing the best attempt per page and applying the stop rules
+(a window per chain) run on those numbers only.  The bodies of the pages
+read are then fetched by one join on the unique ``response_id``, which
+cannot skew however large a chain is, and which adaptive execution turns
+into a broadcast when few pages are read.
 """
 
 from __future__ import annotations
@@ -82,20 +83,6 @@ def check_modes(responses: DataFrame, modes=KNOWN_MODES) -> None:
         raise ValueError(f"unknown pagination mode(s): {', '.join(names)}")
 
 
-def successful_pages(responses: DataFrame) -> DataFrame:
-    """One row per (request_id, page_no): the status-200 attempt with the highest attempt.
-
-    A partial (map-side) aggregate, so repeated attempts collapse before the shuffle.
-    """
-    cols = responses.columns
-    return (
-        responses.where(F.col("status_code") == 200)
-        .groupBy("request_id", "page_no")
-        .agg(F.max_by(F.struct(*cols), F.struct("attempt", "response_id")).alias("_r"))
-        .select("_r.*")
-    )
-
-
 def _link_origin(headers: Column) -> Column:
     """Lower-cased ``scheme://host`` of the ``rel="next"`` URL of a Link header."""
     hmap = F.from_json(headers, "map<string,string>")
@@ -105,8 +92,8 @@ def _link_origin(headers: Column) -> Column:
     return F.when(origin != "", origin)
 
 
-def _page_metadata(pages: DataFrame) -> DataFrame:
-    """Small per-page facts needed by the stop rules, parsed in the JVM."""
+def _page_metadata(responses: DataFrame) -> DataFrame:
+    """Small per-response facts needed by the stop rules, parsed in the JVM map-side."""
     v = F.try_parse_json("body")
     arr = vget(v, "$", "array<variant>")
     results = vget(v, "$.results", "array<variant>")
@@ -120,9 +107,11 @@ def _page_metadata(pages: DataFrame) -> DataFrame:
         n(arr), n(results), F.when(mode == "link", n(data)), F.lit(0)
     )
     cursor = vget(v, "$.next_cursor", "string")
-    return pages.select(
+    return responses.select(
         "request_id",
         "page_no",
+        "attempt",
+        "response_id",
         "pagination",
         v.isNotNull().alias("valid"),
         F.when(v.isNull(), F.lit(0)).otherwise(n_records).alias("n_records"),
@@ -133,6 +122,16 @@ def _page_metadata(pages: DataFrame) -> DataFrame:
     )
 
 
+def _best_attempts(meta: DataFrame) -> DataFrame:
+    """Per (request_id, page_no), the metadata of the highest successful attempt."""
+    rest = [c for c in meta.columns if c not in ("request_id", "page_no")]
+    return (
+        meta.groupBy("request_id", "page_no")
+        .agg(F.max_by(F.struct(*rest), F.struct("attempt", "response_id")).alias("_m"))
+        .select("request_id", "page_no", "_m.*")
+    )
+
+
 def _read_flags(meta: DataFrame) -> DataFrame:
     """Mark the pages each chain reads, by its paging mode's stop rule."""
     chain = Window.partitionBy("request_id")
@@ -167,7 +166,7 @@ def _read_flags(meta: DataFrame) -> DataFrame:
     )
     read = (F.col("page_no") == F.col("_rn")) & (F.col("_stopped_before") == 0)
     return meta.select(
-        "request_id", "page_no", "valid", "n_records", read.alias("read")
+        "request_id", "page_no", "response_id", "valid", "n_records", read.alias("read")
     )
 
 
@@ -185,9 +184,10 @@ def read_chains(
     """
     if check:
         check_modes(responses)
-    pages = successful_pages(responses)
-    flags = _read_flags(_page_metadata(pages)).where("read")
-    read_pages = pages.join(flags, ["request_id", "page_no"], "inner")
+    ok = responses.where(F.col("status_code") == 200)
+    flags = _read_flags(_best_attempts(_page_metadata(ok))).where("read")
+    read_ids = flags.select("response_id", "valid", "n_records")
+    read_pages = ok.join(read_ids, "response_id", "inner")
     key = results_key_for(F.col("endpoint"), results_keys)
     recs = read_pages.where("valid").select(
         "request_id",
