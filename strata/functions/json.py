@@ -50,7 +50,7 @@ def canonical_text(text):
         return None
 
 
-def _records_of(value, mode: str, results_key: str):
+def records_of(value, mode: str, results_key: str):
     """Records of one parsed page body under a paging mode."""
     if isinstance(value, list):
         return value
@@ -79,7 +79,7 @@ def page_records_py(body, mode, results_key):
     except (ValueError, TypeError, RecursionError):
         return None
     try:
-        return [dumps(r) for r in _records_of(value, mode, results_key or "results")]
+        return [dumps(r) for r in records_of(value, mode, results_key or "results")]
     except (ValueError, TypeError):
         return None
 
