@@ -600,3 +600,12 @@ def markets_stream_ingest(spark, folder):
     checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/{wh.prefix}market_stream"
     stream.run(spark, f"{folder.rstrip('/')}/api_responses.parquet*", checkpoint)
     return stream.staged()
+
+
+def markets_clean_load(spark, folder):
+    """The generic extract, clean and load flow over the market records (all paging modes)."""
+    from strata.plans.generic import MARKETS_CLEAN_LOAD, extract_clean_load
+
+    wh = scratch_warehouse(spark, "cleanload")
+    resp = _read(spark, folder, "api_responses")
+    return extract_clean_load(wh, resp, MARKETS_CLEAN_LOAD, _now()).rows

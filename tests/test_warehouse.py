@@ -191,3 +191,17 @@ def test_sql_scan_binds_parameters(spark, sf001):
     snaps = spark.read.parquet(f"{sf001}/market_snapshots.parquet")
     tricky = "x' OR '1'='1"
     assert coin_window(spark, snaps, tricky, dt.datetime(2020, 1, 1), dt.datetime(2030, 1, 1)).count() == 0
+
+
+def test_generic_clean_load(spark, sf001):
+    from strata.plans.generic import MARKETS_CLEAN_LOAD, extract_clean_load
+
+    wh = fresh(spark)
+    resp = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    result = extract_clean_load(wh, resp, MARKETS_CLEAN_LOAD, RUN)
+    staged = wh.table("staging", "coingecko_coins")
+    assert 0 < result.loaded == staged.count() <= result.extracted
+    assert dict(staged.dtypes)["last_updated"] == "timestamp"
+    actions = {r["source_name"]: r["action"] for r in result.report.collect()}
+    assert actions["id"] == "renamed" and actions["image"] == "dropped"
+    assert [r["status"] for r in JobLog(wh).jobs().collect()] == ["success"]
