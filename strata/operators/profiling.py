@@ -99,23 +99,31 @@ def numeric_columns(df: DataFrame, exclude=("id",)) -> list[str]:
     ]
 
 
-def describe(df: DataFrame, columns=None) -> DataFrame:
+def describe(df: DataFrame, columns=None, approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
 
     Quartiles interpolate linearly between closest ranks (1, 2, 3, 10 give
-    1.75, 2.5, 4.75).  One aggregate covers all columns; statistics are doubles.
+    1.75, 2.5, 4.75).  One aggregate covers all columns; statistics are
+    doubles.  Exact quartiles merge every distinct value in one final task,
+    so for unbounded inputs pass ``approx_accuracy`` to use mergeable
+    ``percentile_approx`` sketches (rank error ``1/approx_accuracy``, no
+    interpolation).
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
+        if approx_accuracy:
+            q = F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy)
+        else:
+            q = F.percentile(x, quartiles)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, quartiles).alias(f"q{i}"),
+            q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     stats = df.agg(*aggs)

@@ -75,7 +75,7 @@ def books_notebook(books: DataFrame) -> DataFrame:
     return _union(
         [
             _section("profile", profiling.column_profile(books)),
-            _section("describe", profiling.describe(books)),
+            _section("describe", profiling.describe(books, approx_accuracy=10000)),
             _section("subject_counts", profiling.value_counts(books, "subject")),
             _section("decade_counts", profiling.decade_counts(books)),
             _section("year_stats", profiling.year_stats(books)),
