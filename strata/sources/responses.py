@@ -24,7 +24,9 @@ Paging modes and their stop rules:
 
 Scale notes: bodies are parsed once map-side into a few numbers per
 response; choosing the best attempt per page and applying the stop rules
-(a window per chain) run on those numbers only.  The bodies of the pages
+run on those numbers only, through partial aggregates, joins on the chain
+key and a bounded two-level prefix sum, so a chain holding a large share
+of all pages never lands in one task.  The bodies of the pages
 read are then fetched by one join on the unique ``response_id``, which
 cannot skew however large a chain is, and which adaptive execution turns
 into a broadcast when few pages are read.
@@ -132,16 +134,53 @@ def _best_attempts(meta: DataFrame) -> DataFrame:
     )
 
 
+PREFIX_BLOCK = 4096
+
+
+def _running_records(meta: DataFrame, block: int = PREFIX_BLOCK) -> DataFrame:
+    """Running record count of each chain up to each page, without a per-chain window.
+
+    A two-level prefix sum: pages are grouped in blocks of ``block`` page
+    numbers; block totals are summed in order per chain (one row per block),
+    and the running sum inside a block is a window over at most ``block``
+    rows.  No task ever holds a whole chain.
+    """
+    blocked = meta.select("request_id", "page_no", "n_records", F.floor(F.col("page_no") / block).alias("_blk"))
+    totals = blocked.groupBy("request_id", "_blk").agg(F.sum("n_records").alias("_blk_n"))
+    before_blocks = Window.partitionBy("request_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "request_id", "_blk", F.coalesce(F.sum("_blk_n").over(before_blocks), F.lit(0)).alias("_before")
+    )
+    inside = Window.partitionBy("request_id", "_blk").orderBy("page_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        blocked.withColumn("_inside", F.sum("n_records").over(inside))
+        .join(offsets, ["request_id", "_blk"])
+        .select("request_id", "page_no", (F.col("_before") + F.col("_inside")).alias("_running"))
+    )
+
+
+def _first_gaps(meta: DataFrame) -> DataFrame:
+    """Per chain, the smallest page number from 1 up that has no successful attempt."""
+    present = meta.select("request_id", "page_no")
+    after = present.select("request_id", (F.col("page_no") + 1).alias("page_no"))
+    first = present.select("request_id").distinct().withColumn("page_no", F.lit(1))
+    candidates = after.unionByName(first).join(present, ["request_id", "page_no"], "left_anti")
+    return candidates.groupBy("request_id").agg(F.min("page_no").alias("_gap"))
+
+
 def _read_flags(meta: DataFrame) -> DataFrame:
-    """Mark the pages each chain reads, by its paging mode's stop rule."""
-    chain = Window.partitionBy("request_id")
-    ordered = chain.orderBy("page_no")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    """Mark the pages each chain reads, by its paging mode's stop rule.
+
+    A page is read when every page before it exists and none before it
+    stopped the chain.  Built from partial aggregates and joins on the chain
+    key (which adaptive execution splits when one chain is hot) plus a
+    bounded two-level prefix sum, so no task holds a whole chain.
+    """
+    origin1 = meta.where(F.col("page_no") == 1).select("request_id", F.col("link_origin").alias("_origin1"))
+    pages = meta.join(_running_records(meta), ["request_id", "page_no"]).join(origin1, "request_id", "left")
     mode = F.col("pagination")
-    meta = meta.withColumn("_rn", F.row_number().over(ordered)).withColumn(
-        "_running", F.sum("n_records").over(upto)
-    ).withColumn("_origin1", F.max(F.when(F.col("page_no") == 1, F.col("link_origin"))).over(chain))
     empty = F.col("n_records") == 0
     stop = (
         F.when(mode == "none", F.lit(True))
@@ -161,12 +200,13 @@ def _read_flags(meta: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit(True))
     )
-    meta = meta.withColumn("_stop", stop.cast("int")).withColumn(
-        "_stopped_before", F.coalesce(F.max("_stop").over(before), F.lit(0))
-    )
-    read = (F.col("page_no") == F.col("_rn")) & (F.col("_stopped_before") == 0)
-    return meta.select(
-        "request_id", "page_no", "response_id", "valid", "n_records", read.alias("read")
+    pages = pages.withColumn("_stop", stop)
+    stops = pages.where("_stop").groupBy("request_id").agg(F.min("page_no").alias("_last"))
+    read = (F.col("page_no") < F.col("_gap")) & (F.col("_last").isNull() | (F.col("page_no") <= F.col("_last")))
+    return (
+        pages.join(_first_gaps(meta), "request_id", "left")
+        .join(stops, "request_id", "left")
+        .select("request_id", "page_no", "response_id", "valid", "n_records", read.alias("read"))
     )
 
 

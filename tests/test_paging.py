@@ -179,3 +179,20 @@ def test_rest_scan_matches_brute_force(spark, request, scale):
 )
 def test_each_mode_matches_brute_force(spark, sf001, job, mode):
     assert _as_dict(job(spark, sf001)) == brute.read_all(sf001, mode=mode)
+
+
+def test_running_count_crosses_prefix_blocks(spark, monkeypatch):
+    from strata.sources import responses as r
+
+    monkeypatch.setattr(r, "PREFIX_BLOCK", 2)
+    pages = [(1, "offset", p, json.dumps({"results": [{"id": p}], "total": 5})) for p in range(1, 8)]
+    df = responses(spark, pages)
+    meta = r._best_attempts(r._page_metadata(df))
+    running = {row["page_no"]: row["_running"] for row in r._running_records(meta, 2).collect()}
+    assert running == {p: p for p in range(1, 8)}
+    assert ids(read_mode(df, "offset").records) == [1, 2, 3, 4, 5]
+
+
+def test_missing_first_page_reads_nothing(spark):
+    df = responses(spark, [(1, "page", 2, '[{"id": 2}]'), (2, "cursor", 1, '{"results":[{"id":9}],"next_cursor":""}')])
+    assert ids(read_chains(df).records) == [9]
