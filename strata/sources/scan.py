@@ -35,3 +35,32 @@ FROM market_snapshots
 WHERE coin_id = 'aurelia' AND last_updated >= TIMESTAMPTZ '2026-02-01 00:00:00+00'
   AND last_updated < TIMESTAMPTZ '2026-03-01 00:00:00+00'
 """
+
+
+def jdbc_scan(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound=None,
+    upper_bound=None,
+    num_partitions: int = 8,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a database table (or a parenthesised query with an alias) over JDBC.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries run in parallel by executors;
+    filters and column selections on the result are pushed into them.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return reader.load()
