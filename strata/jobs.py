@@ -349,7 +349,7 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
 def _star_inputs(spark, folder):
     """Fact, dimension and calendar computed from the staged tables without writing."""
     use_utc(spark)
-    dim = loading.bounded_broadcast(loading.materialize_rows(_dimension(spark, folder)))
+    dim = loading.bounded_broadcast(_dimension(spark, folder).cache())
     facts, _ = warehouse.fact_candidates(_read(spark, folder, "market_snapshots"), dim)
     return facts, dim, warehouse.calendar(spark)
 

@@ -205,3 +205,11 @@ def test_generic_clean_load(spark, sf001):
     actions = {r["source_name"]: r["action"] for r in result.report.collect()}
     assert actions["id"] == "renamed" and actions["image"] == "dropped"
     assert [r["status"] for r in JobLog(wh).jobs().collect()] == ["success"]
+
+
+def test_assign_ids_distributed_path_matches_small_path(spark, monkeypatch):
+    keys = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)], "coin_id string")
+    small = {r["coin_id"]: r["id"] for r in loading.assign_ids(keys, ["coin_id"], 7).collect()}
+    monkeypatch.setattr(loading, "SMALL_KEY_SET", 10)
+    big = {r["coin_id"]: r["id"] for r in loading.assign_ids(keys.repartition(5), ["coin_id"], 7).collect()}
+    assert small == big and sorted(small.values()) == list(range(8, 58))
