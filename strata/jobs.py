@@ -609,3 +609,13 @@ def markets_clean_load(spark, folder):
     wh = scratch_warehouse(spark, "cleanload")
     resp = _read(spark, folder, "api_responses")
     return extract_clean_load(wh, resp, MARKETS_CLEAN_LOAD, _now()).rows
+
+
+def trending_history(spark, folder):
+    """Per trending coin: appearances, best and mean score, first and last seen."""
+    return views.trending_history(_read(spark, folder, "trending_snapshots"))
+
+
+def coin_renames(spark, folder):
+    """Symbol or name changes of coins between consecutive coin-list extractions."""
+    return views.coin_renames(_read(spark, folder, "coin_listings"))

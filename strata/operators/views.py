@@ -6,7 +6,7 @@ busy job or coin never funnels all of its rows into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GLOBAL_COLUMNS = (
@@ -164,3 +164,84 @@ SELECT source_api, count(*) AS total_jobs,
        max(finished_at) AS last_run
 FROM job_runs WHERE status IN ('success', 'failed') GROUP BY source_api
 """
+
+
+def trending_history(trend: DataFrame) -> DataFrame:
+    """Per trending coin: appearances, extractions it trended in, best and mean score, first and last seen.
+
+    A partial aggregate per coin, so a coin that trends in most extractions
+    is reduced map-side.  Most appearances first.
+    """
+    return (
+        trend.groupBy("coin_id")
+        .agg(
+            F.count(F.lit(1)).alias("appearances"),
+            F.count_distinct("_extracted_at").alias("extractions"),
+            F.min("score").alias("best_score"),
+            F.avg(F.col("score").cast("double")).alias("mean_score"),
+            F.min("_extracted_at").alias("first_seen"),
+            F.max("_extracted_at").alias("last_seen"),
+        )
+        .orderBy(F.col("appearances").desc(), "coin_id")
+    )
+
+
+def coin_renames(listings: DataFrame) -> DataFrame:
+    """Symbol or name changes of each coin between consecutive coin-list extractions.
+
+    Each extraction's listing of a coin is first reduced to one row (highest
+    staging id), so the per-coin window holds one row per extraction: its
+    size is bounded by the number of extractions, not by the coin's rows.
+    """
+    per_extraction = (
+        listings.groupBy("coin_id", "_extracted_at")
+        .agg(F.max_by(F.struct("symbol", "name"), F.col("id")).alias("_r"))
+        .select("coin_id", "_extracted_at", "_r.*")
+    )
+    w = Window.partitionBy("coin_id").orderBy("_extracted_at")
+    with_prev = per_extraction.select(
+        "coin_id",
+        "_extracted_at",
+        "symbol",
+        "name",
+        F.lag("symbol").over(w).alias("from_symbol"),
+        F.lag("name").over(w).alias("from_name"),
+        F.lag("_extracted_at").over(w).alias("_prev"),
+    )
+    changed = F.col("_prev").isNotNull() & (
+        ~F.col("symbol").eqNullSafe(F.col("from_symbol")) | ~F.col("name").eqNullSafe(F.col("from_name"))
+    )
+    return with_prev.where(changed).select(
+        "coin_id",
+        "from_symbol",
+        F.col("symbol").alias("to_symbol"),
+        "from_name",
+        F.col("name").alias("to_name"),
+        F.col("_extracted_at").alias("changed_at"),
+    )
+
+
+TRENDING_HISTORY_SQL = """
+SELECT coin_id, count(*) AS appearances, count(DISTINCT _extracted_at) AS extractions,
+       min(score) AS best_score, avg(CAST(score AS DOUBLE)) AS mean_score,
+       min(_extracted_at) AS first_seen, max(_extracted_at) AS last_seen
+FROM trending_snapshots GROUP BY coin_id ORDER BY appearances DESC, coin_id
+"""
+
+COIN_RENAMES_SQL = """
+WITH per_extraction AS (
+  SELECT coin_id, _extracted_at, symbol, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY coin_id, _extracted_at ORDER BY id DESC) AS rn FROM coin_listings)
+  WHERE rn = 1
+),
+with_prev AS (
+  SELECT coin_id, _extracted_at, symbol, name,
+         lag(symbol) OVER (PARTITION BY coin_id ORDER BY _extracted_at) AS from_symbol,
+         lag(name) OVER (PARTITION BY coin_id ORDER BY _extracted_at) AS from_name,
+         lag(_extracted_at) OVER (PARTITION BY coin_id ORDER BY _extracted_at) AS prev
+  FROM per_extraction
+)
+SELECT coin_id, from_symbol, symbol AS to_symbol, from_name, name AS to_name, _extracted_at AS changed_at
+FROM with_prev
+WHERE prev IS NOT NULL AND (symbol IS DISTINCT FROM from_symbol OR name IS DISTINCT FROM from_name)
+"""
