@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from strata.functions.json import vget, vkind
+from strata.functions.time import utc_date
 
 LATEST_COLUMNS = (
     "id",
@@ -532,7 +533,7 @@ def distinct_coins_approx(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
     The estimate is capped by the day's exact row count.
     """
     return (
-        snapshots.groupBy(F.to_date("_extracted_at").alias("extract_date"))
+        snapshots.groupBy(utc_date(F.col("_extracted_at")).alias("extract_date"))
         .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("coin_id", rsd).alias("coins"))
         .select("extract_date", "rows", F.least("coins", "rows").cast("long").alias("coins"))
     )
