@@ -55,3 +55,32 @@ def materialize(df: DataFrame) -> DataFrame:
 def run_token() -> str:
     """A short unique token naming the databases of one run."""
     return uuid.uuid4().hex[:10]
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, cores: int | None = None) -> dict:
+    """Spark settings sized for a run over ``input_bytes`` of staged data.
+
+    Shuffle partitions target ``partition_bytes`` each (at least two waves of
+    ``cores`` tasks when given), file splits are read at the same size, and
+    adaptive execution coalesces small partitions, splits skewed joins and
+    converts joins to broadcasts after measuring sizes.
+    """
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    if cores:
+        partitions = max(partitions, 2 * cores)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict) -> SparkSession:
+    """Set runtime SQL settings on a session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return spark

@@ -213,3 +213,11 @@ def test_assign_ids_distributed_path_matches_small_path(spark, monkeypatch):
     monkeypatch.setattr(loading, "SMALL_KEY_SET", 10)
     big = {r["coin_id"]: r["id"] for r in loading.assign_ids(keys.repartition(5), ["coin_id"], 7).collect()}
     assert small == big and sorted(small.values()) == list(range(8, 58))
+
+
+def test_scale_settings_size_partitions():
+    from strata.session import scale_settings
+
+    s = scale_settings(100 * 1024**4)
+    assert int(s["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_settings(1, cores=8)["spark.sql.shuffle.partitions"] == "16"
