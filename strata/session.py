@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Prepare a session for the jobs: UTC time zone and last-wins JSON keys.
 
     Dates derived from timestamps (calendar keys, extraction days) are UTC
-    dates everywhere in this library.
+    dates everywhere in this library.  JSON objects with a repeated key
+    keep the last value, in the JVM parser as in the canonical text.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

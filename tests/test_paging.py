@@ -196,3 +196,12 @@ def test_running_count_crosses_prefix_blocks(spark, monkeypatch):
 def test_missing_first_page_reads_nothing(spark):
     df = responses(spark, [(1, "page", 2, '[{"id": 2}]'), (2, "cursor", 1, '{"results":[{"id":9}],"next_cursor":""}')])
     assert ids(read_chains(df).records) == [9]
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    from strata.session import use_utc
+
+    use_utc(spark)
+    df = responses(spark, [(1, "none", 1, '[{"id": 1, "id": 2}]')])
+    recs = read_mode(df, "none").records.collect()
+    assert [r["record"] for r in recs] == ['{"id":2}']
