@@ -94,9 +94,29 @@ def _link_origin(headers: Column) -> Column:
     return F.when(origin != "", origin)
 
 
+SCALAR_JSON = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+
+
+def _complete_json(body: Column) -> Column:
+    """True when a body that parses also ends where its value ends.
+
+    The JVM parser stops after the first value and ignores trailing text
+    (``[1] x``); strict JSON does not, so the body's last character must
+    close its first one (or the whole body must be one scalar).
+    """
+    t = F.regexp_replace(body, r"^\s+|\s+$", "")
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    return (
+        F.when(first == "[", last == "]")
+        .when(first == "{", last == "}")
+        .when(first == '"', (last == '"') & (F.length(t) > 1))
+        .otherwise(t.rlike(SCALAR_JSON))
+    )
+
+
 def _page_metadata(responses: DataFrame) -> DataFrame:
     """Small per-response facts needed by the stop rules, parsed in the JVM map-side."""
-    v = F.try_parse_json("body")
+    v = F.when(_complete_json(F.col("body")), F.try_parse_json("body"))
     arr = vget(v, "$", "array<variant>")
     results = vget(v, "$.results", "array<variant>")
     data = vget(v, "$.data", "array<variant>")

@@ -205,3 +205,11 @@ def test_repeated_keys_keep_the_last_value(spark):
     df = responses(spark, [(1, "none", 1, '[{"id": 1, "id": 2}]')])
     recs = read_mode(df, "none").records.collect()
     assert [r["record"] for r in recs] == ['{"id":2}']
+
+
+def test_trailing_text_makes_a_body_invalid(spark):
+    # Bodies with text after the JSON value, made up for the test.
+    df = responses(spark, [(1, "page", 1, '[{"id": 1}]'), (1, "page", 2, '[{"id": 2}] trailing'), (2, "none", 1, "7 x")])
+    chains = read_chains(df)
+    assert ids(chains.records.where("request_id = 1")) == [1]
+    assert sorted((r["request_id"], r["page_no"]) for r in chains.quarantine.collect()) == [(1, 2), (2, 1)]
