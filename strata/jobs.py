@@ -261,7 +261,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     batch = loading.latest_per_key_rows(batch, ["coin_id"], ["id"])
     merged = loading.merge(
         wh.table("dim", "dim_coins"), batch.select("coin_id", "symbol", "name", "_extracted_at"),
-        keys=["coin_id"], run_time=_now(),
+        keys=["coin_id"], run_time=_now(), unique=True,
     )
     out = wh.replace(merged, "dim", "dim_coins")
     return out.select("id", "coin_id", "symbol", "name", "image_url", "_extracted_at")

@@ -243,10 +243,14 @@ def merge(
     id_col: str | None = "id",
     loaded_col: str | None = "_loaded_at",
     run_time=None,
+    order_by=None,
+    unique: bool = False,
 ) -> DataFrame:
     """Upsert ``batch`` into ``target``: insert new keys, update matched rows.
 
-    The batch must hold one row per key.  Matched rows take the batch's
+    With ``order_by`` (column names) a key repeated in the batch keeps its
+    last row by that order; without it a repeated key is an error, unless
+    the caller declares the batch ``unique``.  Matched rows take the batch's
     ``update_columns`` (default: all non-key batch columns), incoming nulls
     included, and keep every other target column (such as the id).  Batch
     rows whose key is new are inserted with fresh ids above the target's
@@ -256,7 +260,15 @@ def merge(
     markers, not ``coalesce``, so incoming nulls overwrite.
     """
     keys = list(keys)
-    update_columns = list(update_columns or [c for c in batch.columns if c not in keys])
+    if order_by:
+        batch = latest_per_key_rows(batch, keys, list(order_by))
+    elif not unique:
+        repeated = batch.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+        repeated = repeated.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").limit(5).collect()
+        if repeated:
+            shown = ", ".join(str(tuple(r[k] for k in keys)) for r in repeated)
+            raise ValueError(f"batch repeats keys {shown}; pass order_by to keep the last row")
+    update_columns = list(update_columns or [c for c in batch.columns if c not in keys and c not in (order_by or ())])
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     s = batch.select(*keys, *update_columns).withColumn("_in_s", F.lit(True)).alias("s")
     cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])

@@ -43,6 +43,7 @@ class LoadSpec:
     record_path: str | None = None
     flatten: bool = True
     conflict_columns: tuple[str, ...] = ()
+    conflict_order: tuple[str, ...] = ()
     fill_exclude: tuple[str, ...] = ()
     rename: dict = field(default_factory=lambda: {"id": "coin_id"})
 
@@ -91,6 +92,7 @@ def extract_clean_load(wh: Warehouse, responses: DataFrame, spec: LoadSpec, run_
             merged = merge(
                 wh.table(spec.namespace, spec.table), rows, list(spec.conflict_columns),
                 id_col=None, loaded_col="_loaded_at", run_time=run_time,
+                order_by=list(spec.conflict_order) or None,
             )
             wh.replace(merged, spec.namespace, spec.table)
         else:

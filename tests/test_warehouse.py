@@ -221,3 +221,12 @@ def test_scale_settings_size_partitions():
     s = scale_settings(100 * 1024**4)
     assert int(s["spark.sql.shuffle.partitions"]) == 409600
     assert scale_settings(1, cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_merge_repeated_keys_need_an_order(spark):
+    target = spark.createDataFrame([(1, "a", "A")], "id bigint, coin_id string, symbol string")
+    batch = spark.createDataFrame([("a", "X", 1), ("a", "Y", 2)], "coin_id string, symbol string, seq int")
+    with pytest.raises(ValueError, match="repeats keys"):
+        loading.merge(target, batch.drop("seq"), ["coin_id"], id_col="id")
+    rows = loading.merge(target, batch, ["coin_id"], ["symbol"], id_col="id", order_by=["seq"]).collect()
+    assert [(r["id"], r["symbol"]) for r in rows] == [(1, "Y")]
