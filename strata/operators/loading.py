@@ -251,7 +251,7 @@ def merge(
     With ``order_by`` (column names) a key repeated in the batch keeps its
     last row by that order; without it a repeated key is an error, unless
     the caller declares the batch ``unique``.  Matched rows take the batch's
-    ``update_columns`` (default: all non-key batch columns), incoming nulls
+    ``update_columns`` (default: the non-key batch columns the target has), incoming nulls
     included, and keep every other target column (such as the id).  Batch
     rows whose key is new are inserted with fresh ids above the target's
     largest.  A null key never matches.  Rows whose values change get
@@ -268,7 +268,7 @@ def merge(
         if repeated:
             shown = ", ".join(str(tuple(r[k] for k in keys)) for r in repeated)
             raise ValueError(f"batch repeats keys {shown}; pass order_by to keep the last row")
-    update_columns = list(update_columns or [c for c in batch.columns if c not in keys and c not in (order_by or ())])
+    update_columns = list(update_columns or [c for c in batch.columns if c not in keys and c in target.columns])
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     s = batch.select(*keys, *update_columns).withColumn("_in_s", F.lit(True)).alias("s")
     cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
