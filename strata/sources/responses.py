@@ -23,7 +23,8 @@ Paging modes and their stop rules:
             stop.
 
 Scale notes: bodies are parsed once map-side into a few numbers per
-response; choosing the best attempt per page and applying the stop rules
+response, and that per-page metadata is checkpointed; choosing the best
+attempt per page and applying the stop rules
 run on those numbers only, through partial aggregates, joins on the chain
 key and a bounded two-level prefix sum, so a chain holding a large share
 of all pages never lands in one task.  The bodies of the pages
@@ -40,6 +41,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.json import page_records, vget
+from strata.session import materialize
 
 KNOWN_MODES = ("none", "offset", "cursor", "link", "page")
 
@@ -245,7 +247,10 @@ def read_chains(
     if check:
         check_modes(responses)
     ok = responses.where(F.col("status_code") == 200)
-    flags = _read_flags(_best_attempts(_page_metadata(ok))).where("read")
+    # Every stop rule reads the per-page metadata; checkpointing it once keeps
+    # the bodies from being parsed again in each branch.
+    meta = materialize(_best_attempts(_page_metadata(ok)))
+    flags = _read_flags(meta).where("read")
     read_ids = flags.select("response_id", "valid", "n_records")
     read_pages = ok.join(read_ids, "response_id", "inner")
     key = results_key_for(F.col("endpoint"), results_keys)
