@@ -23,7 +23,8 @@ Paging modes and their stop rules:
             stop.
 
 Scale notes: bodies are parsed once map-side into a few numbers per
-response, and that per-page metadata is checkpointed; choosing the best
+response, and for large inputs that per-page metadata is checkpointed
+once; choosing the best
 attempt per page and applying the stop rules
 run on those numbers only, through partial aggregates, joins on the chain
 key and a bounded two-level prefix sum, so a chain holding a large share
@@ -53,11 +54,22 @@ DEFAULT_RESULTS_KEY = "results"
 
 
 class ChainRead(NamedTuple):
-    """Result of reading request chains."""
+    """Result of reading request chains.
+
+    ``large`` tells whether the input exceeded ``REUSE_PAGES`` successful
+    responses, so callers reusing the records should store them.
+    """
 
     records: DataFrame
     pages: DataFrame
     quarantine: DataFrame
+    large: bool = False
+
+
+# Above this many successful responses the per-page metadata is stored once
+# (checkpointed) instead of being recomputed, with its body scan and parse,
+# by each branch of the stop rules.
+REUSE_PAGES = 100_000
 
 
 def results_key_for(endpoint: Column, overrides: dict | None = None) -> Column:
@@ -247,9 +259,13 @@ def read_chains(
     if check:
         check_modes(responses)
     ok = responses.where(F.col("status_code") == 200)
-    # Every stop rule reads the per-page metadata; checkpointing it once keeps
-    # the bodies from being parsed again in each branch.
-    meta = materialize(_best_attempts(_page_metadata(ok)))
+    # Every stop rule reads the per-page metadata.  For a large input it is
+    # stored once, so the bodies are scanned and parsed a single time; for a
+    # small one recomputing it is cheaper than storing it.
+    meta = _best_attempts(_page_metadata(ok))
+    large = ok.count() > REUSE_PAGES
+    if large:
+        meta = materialize(meta)
     flags = _read_flags(meta).where("read")
     read_ids = flags.select("response_id", "valid", "n_records")
     read_pages = ok.join(read_ids, "response_id", "inner")
@@ -275,7 +291,7 @@ def read_chains(
         F.col("body").alias("raw_payload"),
         "fetched_at",
     )
-    return ChainRead(recs, read_pages.drop("body"), quarantine)
+    return ChainRead(recs, read_pages.drop("body"), quarantine, large)
 
 
 def read_mode(responses: DataFrame, mode: str, results_keys: dict | None = None) -> ChainRead:

@@ -213,3 +213,13 @@ def test_trailing_text_makes_a_body_invalid(spark):
     chains = read_chains(df)
     assert ids(chains.records.where("request_id = 1")) == [1]
     assert sorted((r["request_id"], r["page_no"]) for r in chains.quarantine.collect()) == [(1, 2), (2, 1)]
+
+
+def test_large_inputs_store_metadata_with_the_same_result(spark, sf001, monkeypatch):
+    from strata.sources import responses as r
+
+    resp = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    small = _as_dict(r.read_chains(resp).records)
+    monkeypatch.setattr(r, "REUSE_PAGES", 1)
+    chains = r.read_chains(resp)
+    assert chains.large and _as_dict(chains.records) == small
