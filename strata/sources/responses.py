@@ -129,8 +129,15 @@ def _complete_json(body: Column) -> Column:
 
 
 def _page_metadata(responses: DataFrame) -> DataFrame:
-    """Small per-response facts needed by the stop rules, parsed in the JVM map-side."""
-    v = F.when(_complete_json(F.col("body")), F.try_parse_json("body"))
+    """Small per-response facts needed by the stop rules, parsed in the JVM map-side.
+
+    The body is parsed once into its own column; every fact reads that
+    column, so no field parses the body again.
+    """
+    responses = responses.withColumn(
+        "_v", F.when(_complete_json(F.col("body")), F.try_parse_json("body"))
+    ).drop("body")
+    v = F.col("_v")
     arr = vget(v, "$", "array<variant>")
     results = vget(v, "$.results", "array<variant>")
     data = vget(v, "$.data", "array<variant>")
