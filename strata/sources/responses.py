@@ -211,19 +211,16 @@ def _first_gaps(meta: DataFrame) -> DataFrame:
     return candidates.groupBy("request_id").agg(F.min("page_no").alias("_gap"))
 
 
-def _read_flags(meta: DataFrame) -> DataFrame:
-    """Mark the pages each chain reads, by its paging mode's stop rule.
+def _stop_rule():
+    """True on the page after which a chain stops, by its paging mode.
 
-    A page is read when every page before it exists and none before it
-    stopped the chain.  Built from partial aggregates and joins on the chain
-    key (which adaptive execution splits when one chain is hot) plus a
-    bounded two-level prefix sum, so no task holds a whole chain.
+    Needs ``n_records``, ``total``, ``is_array``, ``next_cursor``,
+    ``link_origin``, the running record count ``_running`` and page 1's
+    link origin ``_origin1``.
     """
-    origin1 = meta.where(F.col("page_no") == 1).select("request_id", F.col("link_origin").alias("_origin1"))
-    pages = meta.join(_running_records(meta), ["request_id", "page_no"]).join(origin1, "request_id", "left")
     mode = F.col("pagination")
     empty = F.col("n_records") == 0
-    stop = (
+    return (
         F.when(mode == "none", F.lit(True))
         .when(mode == "page", empty)
         .when(
@@ -241,6 +238,40 @@ def _read_flags(meta: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit(True))
     )
+
+
+def _read_flags_small(meta: DataFrame) -> DataFrame:
+    """The stop rules with one window per chain, for inputs proven small.
+
+    Used only below ``REUSE_PAGES`` successful responses in all, so no chain
+    window can hold more than that many rows of page metadata.
+    """
+    chain = Window.partitionBy("request_id")
+    ordered = chain.orderBy("page_no")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    pages = (
+        meta.withColumn("_rn", F.row_number().over(ordered))
+        .withColumn("_running", F.sum("n_records").over(upto))
+        .withColumn("_origin1", F.max(F.when(F.col("page_no") == 1, F.col("link_origin"))).over(chain))
+    )
+    pages = pages.withColumn("_stop", _stop_rule().cast("int"))
+    pages = pages.withColumn("_stopped_before", F.coalesce(F.max("_stop").over(before), F.lit(0)))
+    read = (F.col("page_no") == F.col("_rn")) & (F.col("_stopped_before") == 0)
+    return pages.select("request_id", "page_no", "response_id", "valid", "n_records", read.alias("read"))
+
+
+def _read_flags(meta: DataFrame) -> DataFrame:
+    """Mark the pages each chain reads, by its paging mode's stop rule.
+
+    A page is read when every page before it exists and none before it
+    stopped the chain.  Built from partial aggregates and joins on the chain
+    key (which adaptive execution splits when one chain is hot) plus a
+    bounded two-level prefix sum, so no task holds a whole chain.
+    """
+    origin1 = meta.where(F.col("page_no") == 1).select("request_id", F.col("link_origin").alias("_origin1"))
+    pages = meta.join(_running_records(meta), ["request_id", "page_no"]).join(origin1, "request_id", "left")
+    stop = _stop_rule()
     pages = pages.withColumn("_stop", stop)
     stops = pages.where("_stop").groupBy("request_id").agg(F.min("page_no").alias("_last"))
     read = (F.col("page_no") < F.col("_gap")) & (F.col("_last").isNull() | (F.col("page_no") <= F.col("_last")))
@@ -272,8 +303,9 @@ def read_chains(
     meta = _best_attempts(_page_metadata(ok))
     large = ok.count() > REUSE_PAGES
     if large:
-        meta = materialize(meta)
-    flags = _read_flags(meta).where("read")
+        flags = _read_flags(materialize(meta)).where("read")
+    else:
+        flags = _read_flags_small(meta).where("read")
     read_ids = flags.select("response_id", "valid", "n_records")
     read_pages = ok.join(read_ids, "response_id", "inner")
     key = results_key_for(F.col("endpoint"), results_keys)
