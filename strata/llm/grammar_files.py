@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm.token_ids import encoder, share_tokenizer
-from strata.llm.words import gather
+from strata.llm.words import gather, parts
 
 #: First nonterminal; token ids are smaller.
 BASE = 1 << 20
@@ -177,7 +177,7 @@ def write_token_files(
             shard, written, tokens, doc_ids, held = shard + 1, written + tokens, 0, [], []
             return pa.RecordBatch.from_pylist([row], SHARD_SCHEMA)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             ids, starts = encode(batch.column("text"), end_id)
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 doc_ids.append(doc_id)

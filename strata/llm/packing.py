@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from strata.llm.token_ids import encoder, share_tokenizer
+from strata.llm.words import parts
 
 SEQUENCE_TOKENS = 4096
 #: Tokens of a block; a block ends with the first document that reaches it.
@@ -128,7 +129,7 @@ def pack_documents(
             kinds = [pa.int64()] * 8 + [pa.float64()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             ids, starts = encode(batch.column("text"), end_id)
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 doc_ids.append(doc_id)

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm.decontaminate import benchmark_matches
 from strata.llm.grammar_files import read_token_index, write_token_files
+from strata.llm.licences import find_licences
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.near_copies import near_copy_groups
 from strata.llm.packing import pack_documents
+from strata.llm.text_scores import score_texts
 from strata.llm.token_ids import default_tokenizer_path
 from strata.llm.toxicity import fit_toxicity, fold, toxicity_scores
+from strata.llm.vectors import nearest_vectors
 from strata.session import checkpoint_dir
 from strata.tables import read_table
 
@@ -59,3 +62,19 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     return near_copy_groups(read_table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned without fold 1."""
+    documents = read_table(spark, folder, "documents")
+    return score_texts(documents.withColumn("held_out", fold(F.col("doc_id")) == 1), "held_out")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that speaks of a licence, with the licence family."""
+    return find_licences(read_table(spark, folder, "documents"))

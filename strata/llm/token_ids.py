@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from strata.llm.words import gather, split_words
 
 #: Pieces a worker remembers before it starts anew; bounds its memory, not its results.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: Ids are stored and checksummed as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 

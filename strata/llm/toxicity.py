@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from strata.llm.words import split_words
+from strata.llm.words import parts, split_words
 from strata.session import materialize
 
 #: Letters that a character may stand for.
@@ -143,7 +143,7 @@ def character_model(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SIZE**3, np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             distinct = split_words(pc.utf8_lower(pc.fill_null(batch.column("text").cast(pa.large_string()), ""))).distinct
             plain = distinct.filter(pc.match_substring_regex(distinct, r"^\pL+[.,;:!?]?$"))
             joined = "  " + "  ".join(pc.utf8_rtrim(plain, ".,;:!?").to_pylist()) + "  "
@@ -211,7 +211,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     )
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             owner, codes, names = text_words(batch.column("text"), shared.value)
             found = [word_features(name, shared.value) for name in names]
             rows: list[set[int]] = [set() for _ in range(len(batch))]
@@ -265,7 +265,7 @@ def toxicity_scores(documents: DataFrame, model: Toxicity) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             kept = [name for name in batch.schema.names if name != "toxicity"]
             scores = pa.array(score_texts(batch.column("text"), shared.value))
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), scores], [*kept, "toxicity"])

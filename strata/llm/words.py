@@ -7,6 +7,7 @@ a batch once, however often it occurs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,20 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
+#: Bytes of text handled at a time, which bounds the memory of columnar work on a batch.
+PART_BYTES = 8_000_000
+
+
+def parts(batch: pa.RecordBatch, column: str = "text", most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``most`` bytes of text each."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
+    numbers = np.cumsum(sizes) // most
+    edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(batch)]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def lower_ascii(texts: pa.Array) -> pa.Array:
     """Lower-case A-Z and leave every other character alone."""
     return pc.ascii_lower(texts)
