@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from strata.llm.pitman_yor import Scorer, fit
+from strata.llm.pitman_yor import PART_BYTES, Scorer, fit
 from strata.llm.words import lower_ascii, parts, split_words
 from strata.session import materialize
 
@@ -49,7 +49,7 @@ def score_texts(documents: DataFrame, held_out: str) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, part = Scorer(model.value), TaskContext.get().partitionId() << 32
-        for batch in (piece for whole in batches for piece in parts(whole)):
+        for batch in (piece for whole in batches for piece in parts(whole, most=PART_BYTES)):
             scores, tokens = scorer.score(batch.column("text"))
             words = split_words(lower_ascii(batch.column("text")))
             # The end is a token of every text; no word has its hash.
