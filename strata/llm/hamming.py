@@ -127,6 +127,6 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return (
         fingerprints.select(F.explode(buckets).alias("bucket"), F.col(name).alias("value"))
         .repartition("bucket")
-        .sortWithinPartitions("bucket", "value")
+        .sortWithinPartitions("bucket")
         .mapInArrow(links, "a long, b long")
     )
