@@ -89,6 +89,8 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     enough are returned to hold its groups together: one for each value at most,
     so large groups of near copies don't multiply.
     """
+    if not 0 <= radius <= 6:
+        raise ValueError("radius must be from 0 to 6 bits")
     (name,) = fingerprints.columns
     count = radius + 2
     edges = [64 * i // count for i in range(count + 1)]
