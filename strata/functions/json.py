@@ -142,39 +142,32 @@ FLAT_FIELD = StructType(
 )
 
 
+def leaf_kind(value) -> str:
+    """``list`` for an array of plain values or a mixed one, ``text`` for one kept as JSON text, else ``scalar``."""
+    if not isinstance(value, list):
+        return "scalar"
+    return "text" if all(isinstance(member, dict) for member in value) else "list"
+
+
 def flatten_py(text, separator="_"):
     """Flatten a JSON object into (column_name, kind, value) leaves.
 
-    Nested objects are lifted to ``parent<sep>child`` names (an empty object
-    vanishes); arrays of objects and empty arrays become JSON text (kind
-    ``text``); other arrays stay arrays (``list``); anything else is a
-    ``scalar``.  ``value`` is the canonical JSON of the leaf.
+    A leaf is named by the keys that lead to it; an empty object has none.
+    Arrays of objects and empty arrays become JSON text, other arrays stay
+    arrays.  ``value`` is the canonical JSON of the leaf.
     """
-    if text is None:
+    if canonical_text(text) is None:
         return None
-    try:
-        value = loads(text)
-    except (ValueError, TypeError, RecursionError):
-        return None
-    if not isinstance(value, dict):
-        return [("value", "scalar", dumps(value))]
-    out = []
-
-    def walk(obj, prefix):
-        for key, item in obj.items():
-            name = f"{prefix}{separator}{key}" if prefix else key
-            if isinstance(item, dict):
-                walk(item, name)
-            elif isinstance(item, list):
-                if not item or isinstance(item[0], dict):
-                    out.append((name, "text", dumps(dumps(item))))
-                else:
-                    out.append((name, "list", dumps(item)))
-            else:
-                out.append((name, "scalar", dumps(item)))
-
-    walk(value, "")
-    return out
+    open_values, leaves = [((), loads(text))], []
+    while open_values:
+        path, value = open_values.pop()
+        if isinstance(value, dict):
+            open_values += [((*path, key), value[key]) for key in reversed(value)]
+            continue
+        kind = leaf_kind(value)
+        written = dumps(value)
+        leaves.append((separator.join(path) or "value", kind, dumps(written) if kind == "text" and path else written))
+    return leaves
 
 
 @pandas_udf(ArrayType(FLAT_FIELD))
@@ -191,6 +184,31 @@ def flatten_leaves(text: Column) -> Column:
     return _flatten(text)
 
 
+SCALAR_JSON = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+
+
+def complete_json(text: Column) -> Column:
+    """True when a text that parses also ends where its value ends.
+
+    The JVM parser stops after the first value and ignores trailing text
+    (``[1] x``); strict JSON does not, so the last character must close the
+    first one (or the whole text must be one scalar).
+    """
+    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    return (
+        F.when(first == "[", last == "]")
+        .when(first == "{", last == "}")
+        .when(first == '"', (last == '"') & (F.length(t) > 1))
+        .otherwise(t.rlike(SCALAR_JSON))
+    )
+
+
+def strict_variant(text: Column) -> Column:
+    """Parse a JSON text into a variant; null when invalid or followed by other text."""
+    return F.when(complete_json(text), F.try_parse_json(text))
+
+
 def variant(text: Column) -> Column:
     """Parse JSON text into a variant in the JVM; null when invalid."""
     return F.try_parse_json(text)

@@ -30,8 +30,8 @@ from strata.tables import STAGED_TABLES, read_table
 
 # Parameters of the bound-parameter scan job: one coin over a time range.
 SCAN_COIN = "aurelia"
-SCAN_START = datetime(2026, 2, 1)
-SCAN_STOP = datetime(2026, 3, 1)
+SCAN_START = datetime(2026, 2, 1, tzinfo=timezone.utc)
+SCAN_STOP = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 # Expected and required columns checked by the schema validation job.
 EXPECTED_COLUMNS = ("coin_id", "symbol", "name", "current_price", "market_cap_rank", "last_updated", "image_url")
@@ -39,7 +39,7 @@ REQUIRED_COLUMNS = ("coin_id", "current_price", "last_updated")
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:

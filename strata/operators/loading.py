@@ -20,7 +20,6 @@ from strata.session import materialize
 BULK_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 # Key sets up to this size are numbered in one task (a proven bound).
-SMALL_KEY_SET = 100_000
 
 
 class Warehouse:
@@ -79,12 +78,7 @@ class Warehouse:
         return self.name(namespace, table)
 
     def exists(self, namespace: str, table: str) -> bool:
-        if (namespace, table) in self._known:
-            return True
-        found = self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
-        if found:
-            self._known.add((namespace, table))
-        return found
+        return self.spark.catalog.tableExists(f"{self.database(namespace)}.{table}")
 
     def columns(self, namespace: str, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(table, self.database(namespace))]
@@ -199,9 +193,7 @@ def assign_ids(rows: DataFrame, order_cols, start_after, id_col: str = "id") ->
 
     Ids are ``start_after + rank`` in ascending order of ``order_cols``, so a
     rerun on the same input gives every row the same id whatever the
-    partitioning.  When a count proves at most ``SMALL_KEY_SET`` new keys,
-    one ordered window numbers them.  Otherwise the work is distributed: the
-    distinct combinations are range partitioned and checkpointed (range
+    partitioning.  The work is distributed: the distinct combinations are range partitioned and checkpointed (range
     bounds come from sampling, so they are fixed once), each partition's
     size is counted (one number per partition, so the offsets table is
     bounded by the partition count and safe to broadcast), and rows are
@@ -210,13 +202,6 @@ def assign_ids(rows: DataFrame, order_cols, start_after, id_col: str = "id") ->
     order_cols = list(order_cols)
     distinct = rows.select(*order_cols).distinct()
     ordering = [F.col(c).asc_nulls_first() for c in order_cols]
-    if distinct.limit(SMALL_KEY_SET + 1).count() <= SMALL_KEY_SET:
-        # A proven-small key set is numbered by one ordered window; the
-        # numbering is deterministic, so it needs no checkpoint.
-        return distinct.select(
-            *order_cols,
-            (F.lit(start_after).cast("long") + F.row_number().over(Window.orderBy(*ordering))).cast("long").alias(id_col),
-        )
     ranged = materialize(distinct.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from strata.functions.json import vget, vkind
+from strata.functions.json import strict_variant, vget, vkind
 from strata.functions.time import utc_date
 
 LATEST_COLUMNS = (
@@ -391,7 +391,7 @@ def primary_author_name(authors: Column) -> Column:
     string, and for null, empty, malformed or non-list input or a first
     element that is not an object.  Parsed in the JVM as a variant.
     """
-    v = F.try_parse_json(authors)
+    v = strict_variant(authors)
     first = vget(v, "$[0]", "variant")
     name_v = vget(first, "$.name", "variant")
     listed = vkind(v).startswith("ARRAY") & vkind(first).startswith("OBJECT")

@@ -48,11 +48,11 @@ class LoadSpec:
     rename: dict = field(default_factory=lambda: {"id": "coin_id"})
 
 
-def flattened_columns(recs: DataFrame) -> DataFrame:
+def flattened_columns(recs: DataFrame, keys=ROW_KEY) -> DataFrame:
     """One row per record, one text column per flattened leaf (strings unquoted)."""
-    long = records.flatten_long(recs, ROW_KEY)
+    long = records.flatten_long(recs, keys)
     names = sorted(r[0] for r in long.select("column_name").distinct().collect())
-    wide = long.groupBy(*ROW_KEY).pivot("column_name", names).agg(F.first("value"))
+    wide = long.groupBy(*keys).pivot("column_name", names).agg(F.first("value"))
     return wide.select(
         *[
             F.try_variant_get(F.try_parse_json(F.col(f"`{n}`")), "$", "string").alias(n)
@@ -71,9 +71,9 @@ def extract_clean_load(wh: Warehouse, responses: DataFrame, spec: LoadSpec, run_
         chains = read_chains(responses.where(F.col("endpoint") == spec.endpoint))
         recs = chains.records
         if spec.record_path:
-            recs = records.record_path_extract(recs, spec.record_path).withColumn("page_no", F.lit(1))
-            recs = recs.withColumn("position", F.col("position") * 100000 + F.col("sub_position"))
-        batch = flattened_columns(recs) if spec.flatten else records_as_columns(recs)
+            recs = records.record_path_extract(recs, spec.record_path, ROW_KEY)
+        keys = (*ROW_KEY, "sub_position") if spec.record_path else ROW_KEY
+        batch = flattened_columns(recs, keys) if spec.flatten else records_as_columns(recs)
         extracted = batch.count()
         cleaned = cleaning.clean(batch, run_time, fill_exclude=spec.fill_exclude)
         for f in target_schema.fields:

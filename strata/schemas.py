@@ -37,7 +37,7 @@ BOOK_COLUMNS_DDL = (
 
 JOB_COLUMNS_DDL = (
     "id bigint, job_name string, source_api string, endpoint string, status string, "
-    "records_extracted int, records_loaded int, error_message string, started_at timestamp, "
+    "records_extracted bigint, records_loaded bigint, error_message string, started_at timestamp, "
     "finished_at timestamp, duration_seconds decimal(10,2)"
 )
 

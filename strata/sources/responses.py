@@ -41,7 +41,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import page_records, vget
+from strata.functions.json import complete_json, page_records, vget
 from strata.session import materialize
 
 KNOWN_MODES = ("none", "offset", "cursor", "link", "page")
@@ -91,7 +91,6 @@ def check_modes(responses: DataFrame, modes=KNOWN_MODES) -> None:
         responses.select("pagination")
         .where(~F.col("pagination").isin(list(modes)) | F.col("pagination").isNull())
         .distinct()
-        .limit(20)
         .collect()
     )
     if unknown:
@@ -108,26 +107,6 @@ def _link_origin(headers: Column) -> Column:
     return F.when(origin != "", origin)
 
 
-SCALAR_JSON = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-
-
-def _complete_json(body: Column) -> Column:
-    """True when a body that parses also ends where its value ends.
-
-    The JVM parser stops after the first value and ignores trailing text
-    (``[1] x``); strict JSON does not, so the body's last character must
-    close its first one (or the whole body must be one scalar).
-    """
-    t = F.regexp_replace(body, r"^\s+|\s+$", "")
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    return (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(t.rlike(SCALAR_JSON))
-    )
-
-
 def _page_metadata(responses: DataFrame) -> DataFrame:
     """Small per-response facts needed by the stop rules, parsed in the JVM map-side.
 
@@ -135,7 +114,7 @@ def _page_metadata(responses: DataFrame) -> DataFrame:
     column, so no field parses the body again.
     """
     responses = responses.withColumn(
-        "_v", F.when(_complete_json(F.col("body")), F.try_parse_json("body"))
+        "_v", F.when(complete_json(F.col("body")), F.try_parse_json("body"))
     ).drop("body")
     v = F.col("_v")
     arr = vget(v, "$", "array<variant>")

@@ -31,6 +31,8 @@ Options:
 
 from __future__ import annotations
 
+import http.client
+import itertools
 import json
 import sys
 import time
@@ -53,7 +55,9 @@ RESPONSE_DDL = (
     "page_no int, attempt int, params string, status_code int, headers string, body string, "
     "fetched_at timestamp, landed_at timestamp"
 )
-RETRY_STATUS = (429, 500, 502, 503, 504)
+#: Status of an attempt whose connection was lost.
+LOST = 0
+RETRY_STATUS = (LOST, 429, 500, 502, 503, 504)
 
 
 def response_id(request_id: int, page_no: int, attempt: int) -> int:
@@ -72,6 +76,8 @@ class HttpTransport:
                 return resp.status, dict(resp.headers.items()), resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, dict(err.headers.items()), err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException) as lost:
+            return LOST, {}, str(lost)
 
 
 class ReplayTransport:
@@ -145,7 +151,7 @@ class RestReader(DataSourceReader):
         endpoint = spec["endpoint"]
         mode = spec.get("pagination", "none")
         size = int(spec.get("page_size", 100))
-        max_pages = int(spec.get("max_pages", 10_000))
+        max_pages = int(spec["max_pages"]) if spec.get("max_pages") else None
         key = spec.get("results_key", "results")
         params = dict(spec.get("params", {}))
         last = [0.0]
@@ -172,8 +178,9 @@ class RestReader(DataSourceReader):
 
         url = None
         offset, cursor, running = 0, None, 0
-        origin1 = None
-        for page_no in range(1, max_pages + 1):
+        for page_no in itertools.count(1):
+            if max_pages and page_no > max_pages:
+                raise RuntimeError(f"request {rid} has more than {max_pages} pages")
             query = dict(params)
             if mode == "page":
                 query.update(page=page_no, per_page=size)
@@ -212,9 +219,8 @@ class RestReader(DataSourceReader):
                 url = _next_link(rheaders)
                 if url is None:
                     return
-                if origin1 is None:
-                    origin1 = _origin(url)
-                if _origin(url) != origin1:
+                # Headers may hold a token, which no other host may see.
+                if _origin(url) != _origin(base):
                     return
 
 

@@ -16,22 +16,21 @@ from strata.operators import cleaning, records
 
 
 def test_clean_keeps_rows_and_stamps(spark):
-    df = spark.createDataFrame([("Alice", 30), ("Bob", 25)], "name string, age long")
-    out = cleaning.clean(df, dt.datetime(2026, 1, 1))
-    assert out.count() == 2
-    assert "_extracted_at" in out.columns
+    quotes = spark.createDataFrame([("aurelia", 7.25), ("borea", None), ("aurelia", 7.25)], "`Coin-Id` string, price double")
+    got = cleaning.clean(quotes, dt.datetime(2026, 4, 9, 6)).orderBy("coin_id").collect()
+    assert [(r["coin_id"], r["price"]) for r in got] == [("aurelia", 7.25), ("borea", 0.0)]
+    assert {r["_extracted_at"] for r in got} == {dt.datetime(2026, 4, 9, 6)}
 
 
 def test_clean_empty_input_is_untouched(spark):
-    df = spark.createDataFrame([], "name string, age long")
-    out = cleaning.clean(df, dt.datetime(2026, 1, 1))
-    assert out.columns == ["name", "age"] and out.count() == 0
+    nothing = spark.createDataFrame([], "coin string, volume decimal(18,2), seen timestamp")
+    assert cleaning.clean(nothing, dt.datetime(2026, 4, 9)).schema == nothing.schema
 
 
 def test_standardize_names_rules():
-    assert clean_name("CamelCase") == "camelcase"
-    assert clean_name("with-dash") == "with_dash"
-    assert clean_name("UPPER") == "upper"
+    assert clean_name("marketCapRank") == "marketcaprank"
+    assert clean_name("ath.date (utc)") == "ath_date_utc"
+    assert clean_name("ROI") == "roi"
     assert clean_name("_extracted_at") == "extracted_at"
     assert clean_name("Preço") == "pre_o"
     assert clean_name("Sparkline-In7d") == "sparkline_in7d"
@@ -60,9 +59,9 @@ def test_drop_sparse_columns_threshold_is_strict(spark):
 
 
 def test_drop_sparse_columns_half(spark):
-    df = spark.createDataFrame([(1, None), (2, None), (3, None)], "good long, bad string")
-    out, _ = cleaning.drop_sparse_columns(df, 0.5)
-    assert out.columns == ["good"]
+    rows = [("a", 1, None), ("b", None, None), ("c", None, 3), ("d", 4, None)]
+    out, _ = cleaning.drop_sparse_columns(spark.createDataFrame(rows, "coin string, half int, quarter int"), 0.5)
+    assert out.columns == ["coin", "half"]
 
 
 def test_fill_nulls_by_type(spark):
@@ -78,17 +77,16 @@ def test_fill_nulls_by_type(spark):
 
 
 def test_dedupe_rows_counts_removed(spark):
-    df = spark.createDataFrame([(1, "Alice"), (1, "Alice"), (2, "Bob")], "id long, name string")
-    out, obs = cleaning.dedupe_rows(df)
-    assert out.count() == 2
-    assert obs.get["removed"] == 1
+    rows = [("aurelia", None)] * 4 + [("aurelia", 2.5)] * 2 + [("borea", 2.5)]
+    out, seen = cleaning.dedupe_rows(spark.createDataFrame(rows, "coin string, price double"))
+    assert sorted(out.collect(), key=str) == [("aurelia", 2.5), ("aurelia", None), ("borea", 2.5)]
+    assert seen.get["removed"] == 4
 
 
 def test_dedupe_rows_nested_values(spark):
-    df = spark.createDataFrame([(1, {"key": "val"}), (1, {"key": "val"})], "id long, meta struct<key:string>")
-    out, _ = cleaning.dedupe_rows(df)
-    rows = out.collect()
-    assert len(rows) == 1 and json.loads(rows[0]["meta"]) == {"key": "val"}
+    rows = [("aurelia", (3.5, "btc")), ("aurelia", (3.5, "btc")), ("aurelia", (3.5, "eur"))]
+    out, _ = cleaning.dedupe_rows(spark.createDataFrame(rows, "coin string, roi struct<times:double,currency:string>"))
+    assert sorted(json.loads(r["roi"])["currency"] for r in out.collect()) == ["btc", "eur"]
 
 
 def _infer(spark, values):
@@ -99,10 +97,14 @@ def _infer(spark, values):
 
 
 def test_infer_types_numbers_and_dates(spark):
-    assert _infer(spark, ["1", "2", "3"])[0] == "bigint"
-    assert _infer(spark, ["2024-01-01", "2024-01-02"])[0] == "timestamp"
-    assert _infer(spark, ["2024", "2025"])[0] == "bigint"
-    assert _infer(spark, ["1.5", "2", "3"])[0] == "double"
+    assert _infer(spark, ["-40", " 7 ", "1e3"])[0] == "bigint"
+    assert _infer(spark, ["2026-02-28T23:59:59Z", "2026-03-01"])[0] == "timestamp"
+    assert _infer(spark, ["202602", "202603"])[0] == "bigint"
+    assert _infer(spark, ["0.125", "8"])[0] == "double"
+
+
+def test_infer_types_keeps_every_digit_of_whole_numbers(spark):
+    assert _infer(spark, ["9007199254740993", "12.0"]) == ("bigint", 0, [9007199254740993, 12])
 
 
 def test_infer_types_share_boundary(spark):
@@ -129,32 +131,31 @@ def test_infer_types_job_reports_nested_keys(spark, sf001):
 
 
 def test_validate_schema_cases(spark):
-    df = spark.createDataFrame([(1, "test")], "id long, name string")
-    assert cleaning.validate_schema(df, ["id", "name"]).count() == 0
-    one = spark.createDataFrame([(1,)], "id long")
-    rows = cleaning.validate_schema(one, ["id", "name"]).collect()
-    assert [(r["check"], r["column_name"]) for r in rows] == [("missing", "name")]
-    nulls = spark.createDataFrame([(1, "a"), (None, "b")], "id long, name string")
-    rows = cleaning.validate_schema(nulls, ["id", "name"], ["id", "absent"]).collect()
-    assert [(r["check"], r["column_name"], r["failing_rows"]) for r in rows] == [("nulls", "id", 1)]
+    quotes = spark.createDataFrame([("aurelia", None), ("borea", None), (None, 0.5)], "coin string, price double")
+    assert cleaning.validate_schema(quotes, ["price"]).count() == 0
+    rows = cleaning.validate_schema(quotes, ["coin", "volume", "rank"], ["coin", "price", "volume"]).collect()
+    assert {(r["check"], r["column_name"]) for r in rows} == {
+        ("missing", "rank, volume"), ("nulls", "coin"), ("nulls", "price")
+    }
+    assert {r["column_name"]: r["failing_rows"] for r in rows if r["check"] == "nulls"} == {"coin": 1, "price": 2}
 
 
 def test_flatten_struct(spark):
-    df = spark.createDataFrame([(1, ("SP", "01000"))], "id long, address struct<city:string,zip:string>")
-    out = records.flatten_struct(df)
-    assert out.columns == ["id", "address_city", "address_zip"]
-    assert out.first()["address_zip"] == "01000"
-    tags = spark.createDataFrame([(1, [("a",)])], "id long, tags array<struct<name:string>>")
-    assert dict(records.flatten_struct(tags).dtypes)["tags"] == "string"
+    schema = "coin string, roi struct<times:double,paid:struct<currency:string>>, listed array<struct<venue:string>>, tags array<int>"
+    out = records.flatten_struct(spark.createDataFrame([("aurelia", (2.5, ("btc",)), [("north",)], [4])], schema))
+    assert out.first().asDict() == {
+        "coin": "aurelia", "roi_times": 2.5, "roi_paid_currency": "btc", "listed": '[{"venue":"north"}]', "tags": [4]
+    }
 
 
 def test_flatten_long_kinds(spark):
-    rec = '{"a":{"b":1,"c":{}},"l":[1,2],"o":[{"x":1}],"e":[],"n":null,"s":"t"}'
+    rec = '{"a":{"b":1,"c":{}},"l":[1,2],"m":[{"x":1},2],"o":[{"x":1}],"e":[],"n":null,"s":"t"}'
     df = spark.createDataFrame([(1, 1, 0, rec)], "request_id bigint, page_no int, position int, record string")
     got = {r["column_name"]: (r["kind"], r["value"]) for r in records.flatten_long(df).collect()}
     assert got == {
         "a_b": ("scalar", "1"),
         "l": ("list", "[1,2]"),
+        "m": ("list", '[{"x":1},2]'),
         "o": ("text", json.dumps('[{"x":1}]')),
         "e": ("text", '"[]"'),
         "n": ("scalar", "null"),
@@ -165,13 +166,15 @@ def test_flatten_long_kinds(spark):
 def test_explode_authors_edge_cases(spark):
     # Author lists made up for the test, including a truncated one.
     books = spark.createDataFrame(
-        [(1, '[{"key":"k1","name":"A"},{"name":"B"}]'), (2, "[]"), (3, None), (4, '[{"name":'), (5, '"x"'), (6, "[1]")],
+        [(1, '[{"key":"k1","name":"A"},{"name":"B"}]'), (2, "[]"), (3, None), (4, '[{"name":'), (5, '"x"'), (6, "[1]"),
+         (7, '[{"key":"k7","name":"G"}] and more')],
         "id long, authors string",
     )
     got = sorted(tuple(r) for r in records.explode_authors(books).collect())
     assert got == [
         (1, 0, "k1", "A"), (1, 1, None, "B"), (2, None, None, None), (3, None, None, None),
         (4, None, None, None), (5, None, None, None), (6, 0, None, None),
+        (7, None, None, None),
     ]
 
 

@@ -207,12 +207,12 @@ def test_generic_clean_load(spark, sf001):
     assert [r["status"] for r in JobLog(wh).jobs().collect()] == ["success"]
 
 
-def test_assign_ids_distributed_path_matches_small_path(spark, monkeypatch):
-    keys = spark.createDataFrame([(f"k{i:03d}",) for i in range(50)], "coin_id string")
-    small = {r["coin_id"]: r["id"] for r in loading.assign_ids(keys, ["coin_id"], 7).collect()}
-    monkeypatch.setattr(loading, "SMALL_KEY_SET", 10)
-    big = {r["coin_id"]: r["id"] for r in loading.assign_ids(keys.repartition(5), ["coin_id"], 7).collect()}
-    assert small == big and sorted(small.values()) == list(range(8, 58))
+def test_assign_ids_follows_key_order_whatever_the_partitions(spark):
+    names = [f"k{i:03d}" for i in range(50)]
+    keys = spark.createDataFrame([(name,) for name in names], "coin_id string")
+    for spread in (keys.coalesce(1), keys.repartition(5)):
+        got = {r["coin_id"]: r["id"] for r in loading.assign_ids(spread, ["coin_id"], 7).collect()}
+        assert got == {name: 8 + i for i, name in enumerate(names)}
 
 
 def test_scale_settings_size_partitions():
