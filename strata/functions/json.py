@@ -11,6 +11,7 @@ canonical text stays in the JVM (``try_parse_json`` / ``try_variant_get``).
 from __future__ import annotations
 
 import json as _json
+import re
 import sys
 
 import pandas as pd
@@ -26,18 +27,56 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not valid JSON: {name}")
 
 
+class WrittenNumber(float):
+    """A number whose source text differs from the way Python writes it, with that text."""
+
+
+def _number(text: str) -> float:
+    value = float(text)
+    if repr(value) == text:
+        return value
+    written = WrittenNumber(value)
+    written.text = text
+    return written
+
+
 def loads(text):
     """Parse strict JSON text; NaN and Infinity are rejected."""
-    return _json.loads(text, parse_constant=_reject_constant)
+    return _json.loads(text, parse_constant=_reject_constant, parse_float=_number)
+
+
+def _has_written(value) -> bool:
+    if isinstance(value, dict):
+        return any(map(_has_written, value.values()))
+    if isinstance(value, list):
+        return any(map(_has_written, value))
+    return type(value) is WrittenNumber
+
+
+def _write(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_write(key)}:{_write(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_write, value)) + "]"
+    if type(value) is WrittenNumber:
+        return value.text
+    return _json.dumps(value, ensure_ascii=False, allow_nan=False)
 
 
 def dumps(value) -> str:
-    """Canonical JSON text of a parsed value."""
-    return _json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """Canonical JSON text of a parsed value; half of a surrogate pair, which UTF-8 cannot hold, stays an escape."""
+    if _has_written(value):
+        text = _write(value)
+    else:
+        text = _json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return text if text.isascii() else _HALF_PAIR.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def canonical_text(text):
@@ -62,7 +101,7 @@ def records_of(value, mode: str, results_key: str):
             return [value]
         return [value]
     if isinstance(value, dict):
-        keys = ("results", "data") if mode == "link" else ("results",)
+        keys = (results_key, "data") if mode == "link" else (results_key,)
         for key in keys:
             inner = value.get(key)
             if isinstance(inner, list):
@@ -184,29 +223,18 @@ def flatten_leaves(text: Column) -> Column:
     return _flatten(text)
 
 
-SCALAR_JSON = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+END_MARK = "end of text"
 
 
-def complete_json(text: Column) -> Column:
-    """True when a text that parses also ends where its value ends.
+def strict_variant(text: Column) -> Column:
+    """Parse a JSON text into a variant; null when invalid or followed by other text.
 
-    The JVM parser stops after the first value and ignores trailing text
-    (``[1] x``); strict JSON does not, so the last character must close the
-    first one (or the whole text must be one scalar).
+    The JVM parser ignores what follows the first value (``[1] x``), so the
+    text is parsed as the first of two array elements: the second is found
+    only where the text is exactly one value.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    return (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(t.rlike(SCALAR_JSON))
-    )
-
-
-def strict_variant(text: Column) -> Column:
-    """Parse a JSON text into a variant; null when invalid or followed by other text."""
-    return F.when(complete_json(text), F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.when(vget(pair, "$[1]", "string") == END_MARK, vget(pair, "$[0]", "variant"))
 
 
 def variant(text: Column) -> Column:

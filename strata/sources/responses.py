@@ -22,16 +22,13 @@ Paging modes and their stop rules:
             URL on the same scheme and host as page 1's; empty pages do not
             stop.
 
-Scale notes: bodies are parsed once map-side into a few numbers per
-response, and for large inputs that per-page metadata is checkpointed
-once; choosing the best
-attempt per page and applying the stop rules
-run on those numbers only, through partial aggregates, joins on the chain
-key and a bounded two-level prefix sum, so a chain holding a large share
-of all pages never lands in one task.  The bodies of the pages
-read are then fetched by one join on the unique ``response_id``, which
-cannot skew however large a chain is, and which adaptive execution turns
-into a broadcast when few pages are read.
+Scale notes: bodies are parsed map-side into a few numbers per response, and
+the stop rules run on those numbers only.  Pages are summed up in blocks of
+``PAGE_BLOCK`` page numbers and the blocks in order per chain, so a chain
+holding a large share of all pages never lands in one task.  The outcome is
+one row per chain (its last page) and the few pages that were fetched twice or
+are not JSON; bodies are filtered by these two small tables and not shuffled
+while either fits a broadcast.
 """
 
 from __future__ import annotations
@@ -41,7 +38,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import complete_json, page_records, vget
+from strata.functions.json import page_records, strict_variant, vget
 from strata.session import materialize
 
 KNOWN_MODES = ("none", "offset", "cursor", "link", "page")
@@ -54,22 +51,14 @@ DEFAULT_RESULTS_KEY = "results"
 
 
 class ChainRead(NamedTuple):
-    """Result of reading request chains.
-
-    ``large`` tells whether the input exceeded ``REUSE_PAGES`` successful
-    responses, so callers reusing the records should store them.
-    """
+    """Result of reading request chains."""
 
     records: DataFrame
     pages: DataFrame
     quarantine: DataFrame
-    large: bool = False
 
 
-# Above this many successful responses the per-page metadata is stored once
-# (checkpointed) instead of being recomputed, with its body scan and parse,
-# by each branch of the stop rules.
-REUSE_PAGES = 100_000
+PAGE_BLOCK = 4096
 
 
 def results_key_for(endpoint: Column, overrides: dict | None = None) -> Column:
@@ -107,87 +96,38 @@ def _link_origin(headers: Column) -> Column:
     return F.when(origin != "", origin)
 
 
-def _page_metadata(responses: DataFrame) -> DataFrame:
-    """Small per-response facts needed by the stop rules, parsed in the JVM map-side.
+def _by_endpoint(keys: dict | None, default: str, value) -> Column:
+    """``value(key)`` for the key that ``keys`` gives a row's endpoint, else for ``default``."""
+    found = value(default)
+    for endpoint, key in (keys or {}).items():
+        found = F.when(F.col("endpoint") == endpoint, value(key)).otherwise(found)
+    return found
 
-    The body is parsed once into its own column; every fact reads that
-    column, so no field parses the body again.
-    """
-    responses = responses.withColumn(
-        "_v", F.when(complete_json(F.col("body")), F.try_parse_json("body"))
-    ).drop("body")
-    v = F.col("_v")
-    arr = vget(v, "$", "array<variant>")
-    results = vget(v, "$.results", "array<variant>")
-    data = vget(v, "$.data", "array<variant>")
 
-    def n(x):
-        return F.when(x.isNotNull(), F.size(x))
-
-    mode = F.col("pagination")
-    n_records = F.coalesce(
-        n(arr), n(results), F.when(mode == "link", n(data)), F.lit(0)
-    )
-    cursor = vget(v, "$.next_cursor", "string")
-    return responses.select(
+def _page_facts(responses: DataFrame, results_keys: dict | None, cursor_keys: dict | None) -> DataFrame:
+    """Per ``(request_id, page_no)``, the facts of its last successful attempt and the number of attempts."""
+    v, mode = F.col("_v"), F.col("pagination")
+    array = vget(v, "$", "array<variant>")
+    named = _by_endpoint(results_keys, DEFAULT_RESULTS_KEY, lambda key: vget(v, f"$['{key}']", "array<variant>"))
+    records = F.coalesce(array, named, F.when(mode == "link", vget(v, "$.data", "array<variant>")))
+    facts = responses.withColumn("_v", strict_variant(F.col("body"))).select(
         "request_id",
         "page_no",
-        "attempt",
-        "response_id",
-        "pagination",
-        v.isNotNull().alias("valid"),
-        F.when(v.isNull(), F.lit(0)).otherwise(n_records).alias("n_records"),
-        arr.isNotNull().alias("is_array"),
-        F.when(v.isNotNull() & arr.isNull(), cursor).alias("next_cursor"),
-        F.when(arr.isNull(), vget(v, "$.total", "double")).alias("total"),
-        _link_origin(F.col("headers")).alias("link_origin"),
-    )
-
-
-def _best_attempts(meta: DataFrame) -> DataFrame:
-    """Per (request_id, page_no), the metadata of the highest successful attempt."""
-    rest = [c for c in meta.columns if c not in ("request_id", "page_no")]
-    return (
-        meta.groupBy("request_id", "page_no")
-        .agg(F.max_by(F.struct(*rest), F.struct("attempt", "response_id")).alias("_m"))
-        .select("request_id", "page_no", "_m.*")
-    )
-
-
-PREFIX_BLOCK = 4096
-
-
-def _running_records(meta: DataFrame, block: int = PREFIX_BLOCK) -> DataFrame:
-    """Running record count of each chain up to each page, without a per-chain window.
-
-    A two-level prefix sum: pages are grouped in blocks of ``block`` page
-    numbers; block totals are summed in order per chain (one row per block),
-    and the running sum inside a block is a window over at most ``block``
-    rows.  No task ever holds a whole chain.
-    """
-    blocked = meta.select("request_id", "page_no", "n_records", F.floor(F.col("page_no") / block).alias("_blk"))
-    totals = blocked.groupBy("request_id", "_blk").agg(F.sum("n_records").alias("_blk_n"))
-    before_blocks = Window.partitionBy("request_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "request_id", "_blk", F.coalesce(F.sum("_blk_n").over(before_blocks), F.lit(0)).alias("_before")
-    )
-    inside = Window.partitionBy("request_id", "_blk").orderBy("page_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        blocked.withColumn("_inside", F.sum("n_records").over(inside))
-        .join(offsets, ["request_id", "_blk"])
-        .select("request_id", "page_no", (F.col("_before") + F.col("_inside")).alias("_running"))
+        F.struct(
+            "attempt",
+            "response_id",
+            "pagination",
+            v.isNotNull().alias("valid"),
+            F.when(records.isNull(), 0).otherwise(F.size(records)).alias("n_records"),
+            array.isNotNull().alias("is_array"),
+            _by_endpoint(cursor_keys, "next_cursor", lambda key: vget(v, f"$['{key}']", "string")).alias("next_cursor"),
+            vget(v, "$.total", "double").alias("total"),
+            _link_origin(F.col("headers")).alias("link_origin"),
+        ).alias("fact"),
     )
-
-
-def _first_gaps(meta: DataFrame) -> DataFrame:
-    """Per chain, the smallest page number from 1 up that has no successful attempt."""
-    present = meta.select("request_id", "page_no")
-    after = present.select("request_id", (F.col("page_no") + 1).alias("page_no"))
-    first = present.select("request_id").distinct().withColumn("page_no", F.lit(1))
-    candidates = after.unionByName(first).join(present, ["request_id", "page_no"], "left_anti")
-    return candidates.groupBy("request_id").agg(F.min("page_no").alias("_gap"))
+    last = F.max_by("fact", F.struct("fact.attempt", "fact.response_id"))
+    pages = facts.groupBy("request_id", "page_no").agg(last.alias("fact"), F.count(F.lit(1)).alias("attempts"))
+    return pages.select("request_id", "page_no", "attempts", "fact.*")
 
 
 def _stop_rule():
@@ -219,55 +159,51 @@ def _stop_rule():
     )
 
 
-def _read_flags_small(meta: DataFrame) -> DataFrame:
-    """The stop rules with one window per chain, for inputs proven small.
+def _last_pages(facts: DataFrame) -> DataFrame:
+    """Per chain, ``last_page``: the last page it reads; null when it reads all.
 
-    Used only below ``REUSE_PAGES`` successful responses in all, so no chain
-    window can hold more than that many rows of page metadata.
+    A chain ends at the first page whose stop rule holds or before the first
+    missing page, whichever comes first.
     """
+    pages = facts.withColumn("block", F.floor(F.col("page_no") / PAGE_BLOCK))
+    blocks = pages.groupBy("request_id", "block").agg(
+        F.sum("n_records").alias("records"),
+        F.count(F.lit(1)).alias("pages"),
+        F.max(F.when(F.col("page_no") == 1, F.col("link_origin"))).alias("origin"),
+    )
     chain = Window.partitionBy("request_id")
-    ordered = chain.orderBy("page_no")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    pages = (
-        meta.withColumn("_rn", F.row_number().over(ordered))
-        .withColumn("_running", F.sum("n_records").over(upto))
-        .withColumn("_origin1", F.max(F.when(F.col("page_no") == 1, F.col("link_origin"))).over(chain))
+    earlier = chain.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(
+        "request_id",
+        "block",
+        F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("_records_before"),
+        F.coalesce(F.sum("pages").over(earlier), F.lit(0)).alias("_pages_before"),
+        F.max("origin").over(chain).alias("_origin1"),
     )
-    pages = pages.withColumn("_stop", _stop_rule().cast("int"))
-    pages = pages.withColumn("_stopped_before", F.coalesce(F.max("_stop").over(before), F.lit(0)))
-    read = (F.col("page_no") == F.col("_rn")) & (F.col("_stopped_before") == 0)
-    return pages.select("request_id", "page_no", "response_id", "valid", "n_records", read.alias("read"))
-
-
-def _read_flags(meta: DataFrame) -> DataFrame:
-    """Mark the pages each chain reads, by its paging mode's stop rule.
-
-    A page is read when every page before it exists and none before it
-    stopped the chain.  Built from partial aggregates and joins on the chain
-    key (which adaptive execution splits when one chain is hot) plus a
-    bounded two-level prefix sum, so no task holds a whole chain.
-    """
-    origin1 = meta.where(F.col("page_no") == 1).select("request_id", F.col("link_origin").alias("_origin1"))
-    pages = meta.join(_running_records(meta), ["request_id", "page_no"]).join(origin1, "request_id", "left")
-    stop = _stop_rule()
-    pages = pages.withColumn("_stop", stop)
-    stops = pages.where("_stop").groupBy("request_id").agg(F.min("page_no").alias("_last"))
-    read = (F.col("page_no") < F.col("_gap")) & (F.col("_last").isNull() | (F.col("page_no") <= F.col("_last")))
-    return (
-        pages.join(_first_gaps(meta), "request_id", "left")
-        .join(stops, "request_id", "left")
-        .select("request_id", "page_no", "response_id", "valid", "n_records", read.alias("read"))
+    inside = Window.partitionBy("request_id", "block").orderBy("page_no")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        pages.withColumn("_records", F.sum("n_records").over(upto))
+        .withColumn("_place", F.row_number().over(inside))
+        .join(before, ["request_id", "block"])
+        .withColumn("_running", F.col("_records_before") + F.col("_records"))
     )
+    missing = F.col("page_no") != F.col("_pages_before") + F.col("_place")
+    end = F.when(missing, F.col("page_no") - 1).when(_stop_rule(), F.col("page_no"))
+    return placed.groupBy("request_id").agg(F.min(end).alias("last_page"))
 
 
 def read_chains(
     responses: DataFrame,
     results_keys: dict | None = None,
     check: bool = True,
+    cursor_keys: dict | None = None,
 ) -> ChainRead:
     """Read every request chain in ``responses`` under its own paging mode.
 
+    ``results_keys`` and ``cursor_keys`` name, per endpoint, the body's key of
+    the records and of the next cursor where these are not the usual ones.
+
     Returns the records (``request_id, pagination, page_no, position,
     record`` plus ``endpoint, source_api, response_id, fetched_at``), the read
     pages, and the quarantine of read pages whose body is not valid JSON.
@@ -275,19 +211,22 @@ def read_chains(
     """
     if check:
         check_modes(responses)
-    ok = responses.where(F.col("status_code") == 200)
-    # Every stop rule reads the per-page metadata.  For a large input it is
-    # stored once, so the bodies are scanned and parsed a single time; for a
-    # small one recomputing it is cheaper than storing it.
-    meta = _best_attempts(_page_metadata(ok))
-    large = ok.count() > REUSE_PAGES
-    if large:
-        flags = _read_flags(materialize(meta)).where("read")
-    else:
-        flags = _read_flags_small(meta).where("read")
-    read_ids = flags.select("response_id", "valid", "n_records")
-    read_pages = ok.join(read_ids, "response_id", "inner")
-    key = results_key_for(F.col("endpoint"), results_keys)
+    ok = responses.where("status_code = 200 AND request_id IS NOT NULL AND page_no >= 1")
+    # Three readers share the facts: stored, the bodies are parsed for them once.
+    facts = materialize(_page_facts(ok, results_keys, cursor_keys))
+    special = facts.where("attempts > 1 OR NOT valid").select(
+        "request_id", "page_no", F.col("response_id").alias("_kept"), F.col("valid").alias("_valid")
+    )
+    read_pages = (
+        ok.join(_last_pages(facts), "request_id")
+        .where("last_page IS NULL OR page_no <= last_page")
+        .join(special, ["request_id", "page_no"], "left")
+        .where("_kept IS NULL OR _kept = response_id")
+        .withColumn("valid", F.coalesce("_valid", F.lit(True)))
+        .drop("last_page", "_kept", "_valid")
+    )
+    paged_key = _by_endpoint(results_keys, DEFAULT_RESULTS_KEY, F.lit)
+    key = F.when(F.col("pagination") == "none", results_key_for(F.col("endpoint"), results_keys)).otherwise(paged_key)
     recs = read_pages.where("valid").select(
         "request_id",
         "pagination",
@@ -309,7 +248,7 @@ def read_chains(
         F.col("body").alias("raw_payload"),
         "fetched_at",
     )
-    return ChainRead(recs, read_pages.drop("body"), quarantine, large)
+    return ChainRead(recs, read_pages.drop("body"), quarantine)
 
 
 def read_mode(responses: DataFrame, mode: str, results_keys: dict | None = None) -> ChainRead:

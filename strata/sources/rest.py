@@ -212,7 +212,7 @@ class RestReader(DataSourceReader):
                     return
                 offset += len(recs)
             if mode == "cursor":
-                cursor = value.get("next_cursor") if isinstance(value, dict) else None
+                cursor = value.get(spec.get("cursor_key", "next_cursor")) if isinstance(value, dict) else None
                 if not recs or not cursor:
                     return
             if mode == "link":

@@ -185,12 +185,9 @@ def test_each_mode_matches_brute_force(spark, sf001, job, mode):
 def test_running_count_crosses_prefix_blocks(spark, monkeypatch):
     from strata.sources import responses as r
 
-    monkeypatch.setattr(r, "PREFIX_BLOCK", 2)
+    monkeypatch.setattr(r, "PAGE_BLOCK", 2)
     pages = [(1, "offset", p, json.dumps({"results": [{"id": p}], "total": 5})) for p in range(1, 8)]
     df = responses(spark, pages)
-    meta = r._best_attempts(r._page_metadata(df))
-    running = {row["page_no"]: row["_running"] for row in r._running_records(meta, 2).collect()}
-    assert running == {p: p for p in range(1, 8)}
     assert ids(read_mode(df, "offset").records) == [1, 2, 3, 4, 5]
 
 
@@ -216,11 +213,43 @@ def test_trailing_text_makes_a_body_invalid(spark):
     assert sorted((r["request_id"], r["page_no"]) for r in chains.quarantine.collect()) == [(1, 2), (2, 1)]
 
 
-def test_large_inputs_store_metadata_with_the_same_result(spark, sf001, monkeypatch):
+def test_pages_in_many_blocks_give_the_same_result(spark, sf001, monkeypatch):
     from strata.sources import responses as r
 
     resp = spark.read.parquet(f"{sf001}/api_responses.parquet")
-    small = _as_dict(r.read_chains(resp).records)
-    monkeypatch.setattr(r, "REUSE_PAGES", 1)
-    chains = r.read_chains(resp)
-    assert chains.large and _as_dict(chains.records) == small
+    whole = _as_dict(r.read_chains(resp).records)
+    monkeypatch.setattr(r, "PAGE_BLOCK", 2)
+    assert _as_dict(r.read_chains(resp).records) == whole
+
+
+def test_numbers_keep_their_source_text(spark):
+    body = '[{"price": 1234567890.12345678, "small": 1.90e-7, "whole": 12345678901234567890}]'
+    rec = read_mode(responses(spark, [(1, "none", 1, body)]), "none").records.first()["record"]
+    assert rec == '{"price":1234567890.12345678,"small":1.90e-7,"whole":12345678901234567890}'
+
+
+def test_two_values_in_one_body_are_quarantined(spark):
+    # Bodies that no sound server sends, made up for the test.
+    bodies = ['[{"id":1}][{"id":2}]', '[1]],[[2]', '1,2', ""]
+    chains = read_chains(responses(spark, [(n, "none", 1, body) for n, body in enumerate(bodies)]))
+    assert chains.records.count() == 0
+    assert sorted(r["raw_payload"] for r in chains.quarantine.collect()) == sorted(bodies)
+
+
+def test_half_a_surrogate_pair_stays_an_escape(spark):
+    # A broken escape, made up for the test.
+    df = responses(spark, [(1, "none", 1, '[{"id": "a\\ud83d"}, {"id": "\\ud83d\\ude00"}]')])
+    recs = sorted(r["record"] for r in read_mode(df, "none").records.collect())
+    assert recs == sorted(['{"id":"a\\ud83d"}', '{"id":"\U0001f600"}'])
+
+
+def test_paged_modes_take_other_record_and_cursor_keys(spark):
+    pages = [
+        (1, "cursor", 1, '{"items": [{"id": 1}], "after": "x"}'),
+        (1, "cursor", 2, '{"items": [{"id": 2}]}'),
+        (1, "cursor", 3, '{"items": [{"id": 3}]}'),
+        (2, "page", 1, '{"items": [{"id": 4}]}'),
+        (3, "offset", 1, '{"items": [{"id": 5}], "total": 1}'),
+    ]
+    chains = read_chains(responses(spark, pages), results_keys={"/items": "items"}, cursor_keys={"/items": "after"})
+    assert ids(chains.records) == [1, 2, 4, 5]
