@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from strata.functions.json import strict_variant, vget, vkind
 from strata.functions.time import utc_date
+from strata.session import materialize
 
 LATEST_COLUMNS = (
     "id",
@@ -100,31 +101,68 @@ def numeric_columns(df: DataFrame, exclude=("id",)) -> list[str]:
     ]
 
 
-def describe(df: DataFrame, columns=None, approx_accuracy: int | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
+def _long_form(df: DataFrame, columns) -> DataFrame:
+    """(column_name, x) rows of the non-null values of ``columns`` as doubles."""
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns]
+    )
+    return df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("x").isNotNull())
+
 
-    Quartiles interpolate linearly between closest ranks (1, 2, 3, 10 give
-    1.75, 2.5, 4.75).  One aggregate covers all columns; statistics are
-    doubles.  Exact quartiles merge every distinct value in one final task,
-    so for unbounded inputs pass ``approx_accuracy`` to use mergeable
-    ``percentile_approx`` sketches (rank error ``1/approx_accuracy``, no
-    interpolation).
+def quantiles(df: DataFrame, columns, probabilities=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles per column, as ``column_name, n, q``; a column without values has no row.
+
+    They interpolate linearly between closest ranks (1, 2, 3, 10 have the
+    quartiles 1.75, 2.5, 4.75).  Distinct values are counted and dealt out by
+    range; with the count of every range known, each value's ranks follow from
+    its own range alone, so no task sorts or holds a whole column.
     """
+    counts = _long_form(df, columns).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranged = materialize(counts.repartitionByRange("column_name", "x").withColumn("part", F.spark_partition_id()))
+    column = Window.partitionBy("column_name")
+    parts = ranged.groupBy("column_name", "part").agg(F.sum("n").alias("in_part")).select(
+        "column_name",
+        "part",
+        (F.sum("in_part").over(column.orderBy("part")) - F.col("in_part")).alias("before"),
+        F.sum("in_part").over(column).alias("total"),
+    )
+    inside = Window.partitionBy("column_name", "part").orderBy("x")
+    ranks = (
+        ranged.withColumn("upto", F.sum("n").over(inside))
+        .join(parts, ["column_name", "part"])
+        .withColumn("end", F.col("before") + F.col("upto"))
+    )
+
+    def at(rank):
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col("x")))
+
+    found = []
+    for number, share in enumerate(probabilities):
+        place = (F.col("total") - 1) * F.lit(float(share))
+        found += [at(F.floor(place)).alias(f"low{number}"), at(F.ceil(place)).alias(f"high{number}")]
+    neighbours = ranks.groupBy("column_name", "total").agg(*found)
+
+    def between(number, share):
+        place = (F.col("total") - 1) * F.lit(float(share))
+        low, high = F.col(f"low{number}"), F.col(f"high{number}")
+        mixed = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+        return F.when(low == high, low).otherwise(mixed)
+
+    q = F.array(*[between(number, share) for number, share in enumerate(probabilities)])
+    return neighbours.select("column_name", F.col("total").alias("n"), q.alias("q"))
+
+
+def describe(df: DataFrame, columns=None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column, as doubles."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        if approx_accuracy:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy)
-        else:
-            q = F.percentile(x, quartiles)
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     stats = df.agg(*aggs)
@@ -136,15 +174,23 @@ def describe(df: DataFrame, columns=None, approx_accuracy: int | None = None) ->
                 F.col(f"mean{i}").alias("mean"),
                 F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
                 F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("q25"),
-                F.col(f"q{i}")[1].alias("q50"),
-                F.col(f"q{i}")[2].alias("q75"),
                 F.col(f"max{i}").alias("max"),
             )
             for i, c in enumerate(cols)
         ]
     )
-    return stats.select(F.explode(rows).alias("r")).select("r.*")
+    columns_stats = stats.select(F.explode(rows).alias("r")).select("r.*")
+    return columns_stats.join(quantiles(df, cols).drop("n"), "column_name", "left").select(
+        "column_name",
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"),
+        "max",
+    )
 
 
 def top_ranked_coins(latest: DataFrame, k: int = 10) -> DataFrame:
@@ -207,14 +253,6 @@ def ath_distance(top: DataFrame) -> DataFrame:
     )
 
 
-def _long_form(df: DataFrame, columns) -> DataFrame:
-    """(column_name, x) rows of the non-null values of ``columns`` as doubles."""
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns]
-    )
-    return df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("x").isNotNull())
-
-
 def histogram(df: DataFrame, columns=HISTOGRAM_COLUMNS, bins: int = 30) -> DataFrame:
     """Equal-width bins per column, empty bins included; the last bin holds the maximum.
 
@@ -265,9 +303,8 @@ def box_stats(df: DataFrame, column: str = "price_change_percentage_24h") -> Dat
     The quartiles are one scalar subquery; the whiskers a second pass.
     """
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = vals.agg(
-        F.count("x").alias("n"), F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    ).select(F.struct("n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")).alias("s"))
+    q = F.col("q")
+    stats = quantiles(vals, ["x"]).select(F.struct("n", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3")))
     s = stats.scalar()
     iqr = s["q3"] - s["q1"]
     low_fence = s["q1"] - 1.5 * iqr

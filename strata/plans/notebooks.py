@@ -75,10 +75,11 @@ def books_notebook(books: DataFrame) -> DataFrame:
     return _union(
         [
             _section("profile", profiling.column_profile(books)),
-            _section("describe", profiling.describe(books, approx_accuracy=10000)),
+            _section("describe", profiling.describe(books)),
             _section("subject_counts", profiling.value_counts(books, "subject")),
             _section("decade_counts", profiling.decade_counts(books)),
             _section("year_stats", profiling.year_stats(books)),
+            _section("primary_author", profiling.value_counts(profiling.primary_author(books), "primary_author")),
             _section("top_authors", profiling.top_authors(books, 15)),
             _section("most_edited", profiling.most_edited_books(books)),
             _section("flag_shares", profiling.flag_shares(books)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from strata import jobs
 from strata.operators import profiling
@@ -50,6 +51,17 @@ def test_describe_quartiles_interpolate(spark):
     assert (r["q25"], r["q50"], r["q75"]) == (1.75, 2.5, 4.75)
 
 
+def test_quantiles_match_percentile_over_many_ranges(spark):
+    rows = [(float(n * n % 97), None if n % 3 else 7.0, None) for n in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    shares = (0.0, 0.1, 0.5, 0.99, 1.0)
+    found = {r["column_name"]: (r["n"], r["q"]) for r in profiling.quantiles(df, ["a", "b", "c"], shares).collect()}
+    assert set(found) == {"a", "b"}
+    for column, (n, q) in found.items():
+        wanted = df.selectExpr(f"count({column})", f"percentile({column}, array(0.0, 0.1, 0.5, 0.99, 1.0))").first()
+        assert n == wanted[0] and q == pytest.approx(wanted[1])
+
+
 def test_box_stats_empty_input(spark):
     df = spark.createDataFrame([], "price_change_percentage_24h double")
     r = profiling.box_stats(df).first()
