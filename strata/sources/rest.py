@@ -12,7 +12,7 @@ fetching again.
 Options:
 
 ``requests``      JSON list of chains: ``{"request_id", "endpoint",
-                  "pagination", "params", "page_size", "results_key",
+                  "pagination", "params", "page_size", "results_key", "cursor_key",
                   "max_pages"}``; ``pagination`` is one of none, offset,
                   cursor, link, page (anything else fails the job).
 ``base_url``      prefix of every endpoint.
