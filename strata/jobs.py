@@ -5,14 +5,16 @@ Every function here reads the staged tables it needs from ``folder`` (one
 over the whole tables, and returns the result as a DataFrame.  Jobs that
 write (loads, merges, refreshes, quarantines, the job log) write into a
 fresh warehouse of their own in the session catalog, so repeated calls
-never see each other's tables.
+never see each other's tables.  Jobs with a ``prefix`` parameter go on in the
+warehouse of that prefix when it is given, as after a stop.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.json import vget
@@ -28,6 +30,8 @@ from strata.session import run_token, use_utc
 from strata.sources import landing, responses, scan
 from strata.tables import STAGED_TABLES, read_table
 
+log = logging.getLogger(__name__)
+
 # Parameters of the bound-parameter scan job: one coin over a time range.
 SCAN_COIN = "aurelia"
 SCAN_START = datetime(2026, 2, 1, tzinfo=timezone.utc)
@@ -47,9 +51,9 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def scratch_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    """A fresh, empty warehouse for one job run."""
-    return Warehouse(spark, prefix=f"strata_{job}_{run_token()}_")
+def scratch_warehouse(spark: SparkSession, job: str, prefix: str | None = None) -> Warehouse:
+    """The warehouse named by ``prefix``, or a fresh, empty one for one job run."""
+    return Warehouse(spark, prefix=prefix or f"strata_{job}_{run_token()}_")
 
 
 def market_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +146,12 @@ def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Null share of every snapshot column and whether it is kept at threshold 0.95."""
-    return cleaning.null_shares(_read(spark, folder, "market_snapshots"), 0.95)
+    """Store the snapshots without columns over 95 % null; null share of every column and whether it is kept."""
+    wh = scratch_warehouse(spark, "sparse")
+    wh.create_namespace("staging")
+    cleaned, report = cleaning.drop_sparse_columns(_read(spark, folder, "market_snapshots"), 0.95)
+    loading.bulk_load(cleaned, wh.name("staging", "market_snapshots"), "replace")
+    return report
 
 
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +159,14 @@ def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.fill_nulls(_read(spark, folder, "market_snapshots"))
 
 
-def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct snapshot contents (load columns aside) with their copy counts."""
+def dedupe_rows(spark: SparkSession, folder: str, removed: Observation | None = None) -> DataFrame:
+    """Distinct snapshot contents (load columns aside) with their copy counts.
+
+    ``removed`` reports the number of rows removed, as ``removed``, once the result is written or counted.
+    """
     snaps = _read(spark, folder, "market_snapshots").drop("id", "_loaded_at")
-    return cleaning.duplicate_groups(snaps)
+    groups = cleaning.duplicate_groups(snaps)
+    return groups.observe(removed or Observation(), cleaning.removed_rows())
 
 
 def infer_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,14 +259,16 @@ def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(n,)], "rows_written bigint")
 
 
-def _seeded_dimension(spark, folder, job: str) -> Warehouse:
-    wh = scratch_warehouse(spark, job)
-    wh.append(_read(spark, folder, "coin_registry"), "dim", "dim_coins")
+def _seeded_dimension(spark, folder, job: str, prefix: str | None = None) -> Warehouse:
+    wh = scratch_warehouse(spark, job, prefix)
+    wh.ensure("dim", "dim_coins")
+    if wh.table("dim", "dim_coins").isEmpty():
+        wh.append(_read(spark, folder, "coin_registry"), "dim", "dim_coins")
     return wh
 
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest coin-list extraction into the coin registry."""
+    """Merge the latest coin-list extraction into the coin registry; the batch's row count is logged."""
     wh = _seeded_dimension(spark, folder, "upsert")
     listings = _read(spark, folder, "coin_listings")
     batch = listings.where(F.col("_extracted_at") == listings.select(F.max("_extracted_at")).scalar())
@@ -264,6 +278,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
         keys=["coin_id"], run_time=_now(), unique=True,
     )
     out = wh.replace(merged, "dim", "dim_coins")
+    log.info("rows in the merged batch: %d", batch.count())
     return out.select("id", "coin_id", "symbol", "name", "image_url", "_extracted_at")
 
 
@@ -332,24 +347,24 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return loading.assign_ids(new, ["coin_id"], loading.max_id(registry))
 
 
-def _star(spark, folder):
-    wh = _seeded_dimension(spark, folder, "star")
+def _star(spark, folder, prefix: str | None = None):
+    wh = _seeded_dimension(spark, folder, "star", prefix)
     refresh.load_calendar(wh)
     dim = refresh.load_dimension(wh, _read(spark, folder, "coin_listings"), _now())
     fact, quarantine = refresh.load_facts(wh, _read(spark, folder, "market_snapshots"), _now())
     return wh, fact, dim, wh.table("dim", "dim_date"), quarantine
 
 
-def fact_load(spark: SparkSession, folder: str) -> DataFrame:
+def fact_load(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
     """Daily coin facts loaded from the staged snapshots (rerun-safe)."""
-    _, fact, _, _, _ = _star(spark, folder)
+    _, fact, _, _, _ = _star(spark, folder, prefix)
     return fact.select(*warehouse.FACT_COLUMNS)
 
 
 def _star_inputs(spark, folder):
     """Fact, dimension and calendar computed from the staged tables without writing."""
     use_utc(spark)
-    dim = loading.bounded_broadcast(_dimension(spark, folder).cache())
+    dim = _dimension(spark, folder)
     facts, _ = warehouse.fact_candidates(_read(spark, folder, "market_snapshots"), dim)
     return facts, dim, warehouse.calendar(spark)
 
@@ -549,14 +564,14 @@ def distinct_coins_approx(spark, folder):
 # --- loaders and workloads -----------------------------------------------
 
 
-def _ingest(spark, folder, loader, job):
-    wh = scratch_warehouse(spark, job)
+def _ingest(spark, folder, loader, job, prefix=None):
+    wh = scratch_warehouse(spark, job, prefix)
     return loader(wh, _read(spark, folder, "api_responses"), _now()).rows
 
 
-def markets_ingest(spark, folder):
+def markets_ingest(spark, folder, prefix=None):
     """Load recorded market pages into the staged snapshot table."""
-    return _ingest(spark, folder, ingest.markets_ingest, "markets")
+    return _ingest(spark, folder, ingest.markets_ingest, "markets", prefix)
 
 
 def coin_list_ingest(spark, folder):
@@ -589,13 +604,16 @@ def books_notebook(spark, folder):
     return notebooks.books_notebook(_read(spark, folder, "book_works"))
 
 
-def markets_stream_ingest(spark, folder):
-    """Stream the recorded market pages into staged snapshots, catching up and stopping."""
+def markets_stream_ingest(spark, folder, prefix=None):
+    """Stream the recorded market pages into staged snapshots, catching up and stopping.
+
+    With the ``prefix`` of an earlier run, go on from that run's progress.
+    """
     from strata.session import checkpoint_dir
     from strata.streaming.markets import MarketStream
 
     use_utc(spark)
-    wh = scratch_warehouse(spark, "stream")
+    wh = scratch_warehouse(spark, "stream", prefix)
     stream = MarketStream(wh)
     checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/{wh.prefix}market_stream"
     stream.run(spark, f"{folder.rstrip('/')}/api_responses.parquet*", checkpoint)

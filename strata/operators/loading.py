@@ -19,8 +19,6 @@ from strata.session import materialize
 
 BULK_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
-# Key sets up to this size are numbered in one task (a proven bound).
-
 
 class Warehouse:
     """Namespaced Parquet tables in the session catalog.
@@ -319,20 +317,6 @@ def materialize_rows(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows; beyond the bound the
-    DataFrame is returned unhinted and joins fall back to shuffled joins
-    (with adaptive skew handling).
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 # Reference SQL (DuckDB) over the staged tables registered as views.  New
 # keys get ids above the target's largest in key order, as the merge
 # assigns them.

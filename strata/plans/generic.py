@@ -49,13 +49,14 @@ class LoadSpec:
 
 
 def flattened_columns(recs: DataFrame, keys=ROW_KEY) -> DataFrame:
-    """One row per record, one text column per flattened leaf (strings unquoted)."""
+    """One row per record, one column per flattened leaf: numbers typed, all else text (strings unquoted)."""
     long = records.flatten_long(recs, keys)
-    names = sorted(r[0] for r in long.select("column_name").distinct().collect())
+    types = cleaning.json_column_types(long)
+    names = sorted(types)
     wide = long.groupBy(*keys).pivot("column_name", names).agg(F.first("value"))
     return wide.select(
         *[
-            F.try_variant_get(F.try_parse_json(F.col(f"`{n}`")), "$", "string").alias(n)
+            F.try_variant_get(F.try_parse_json(F.col(f"`{n}`")), "$", types[n]).alias(n)
             for n in names
         ]
     )

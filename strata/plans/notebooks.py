@@ -14,23 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators import profiling, views
+from strata.operators.cleaning import json_column_types
 from strata.operators.loading import Warehouse
 from strata.schemas import QUARANTINE_TABLES, TABLES
 from strata.session import materialize
 
 
 def records_as_columns(records: DataFrame) -> DataFrame:
-    """JSON object records as a table with one text column per top-level key.
+    """JSON object records as a table with one column per top-level key.
 
-    The key set is profiled first (one small distinct aggregate); nested
-    values stay JSON text.
+    Keys and their types are profiled first (one small aggregate): numbers
+    become numeric columns, all else text; nested values stay JSON text.
     """
-    keys = sorted(
-        r[0]
-        for r in records.select(F.explode(F.json_object_keys("record")).alias("k")).distinct().collect()
-    )
+    members = records.select(F.explode(F.from_json(F.col("record"), "map<string,variant>")).alias("column_name", "v"))
+    types = json_column_types(members.select("column_name", F.to_json("v").alias("value")))
     m = F.from_json(F.col("record"), "map<string,string>")
-    return records.select(*[F.try_element_at(m, F.lit(k)).alias(k) for k in keys])
+    return records.select(*[F.try_element_at(m, F.lit(k)).try_cast(types[k]).alias(k) for k in sorted(types)])
 
 
 def _section(name: str, df: DataFrame) -> DataFrame:

@@ -198,11 +198,14 @@ def read_chains(
     results_keys: dict | None = None,
     check: bool = True,
     cursor_keys: dict | None = None,
+    lists_only: bool = False,
 ) -> ChainRead:
     """Read every request chain in ``responses`` under its own paging mode.
 
     ``results_keys`` and ``cursor_keys`` name, per endpoint, the body's key of
     the records and of the next cursor where these are not the usual ones.
+    A single-page body without its key is one record itself, unless
+    ``lists_only`` asks for elements of arrays alone.
 
     Returns the records (``request_id, pagination, page_no, position,
     record`` plus ``endpoint, source_api, response_id, fetched_at``), the read
@@ -227,6 +230,8 @@ def read_chains(
     )
     paged_key = _by_endpoint(results_keys, DEFAULT_RESULTS_KEY, F.lit)
     key = F.when(F.col("pagination") == "none", results_key_for(F.col("endpoint"), results_keys)).otherwise(paged_key)
+    # Paged modes take elements of arrays only.
+    unwrap = F.lit("page") if lists_only else F.col("pagination")
     recs = read_pages.where("valid").select(
         "request_id",
         "pagination",
@@ -235,7 +240,7 @@ def read_chains(
         "source_api",
         "response_id",
         "fetched_at",
-        F.posexplode(page_records(F.col("body"), F.col("pagination"), key)).alias("position", "record"),
+        F.posexplode(page_records(F.col("body"), unwrap, key)).alias("position", "record"),
     )
     quarantine = read_pages.where(~F.col("valid")).select(
         "response_id",

@@ -61,8 +61,10 @@ RETRY_STATUS = (LOST, 429, 500, 502, 503, 504)
 
 
 def response_id(request_id: int, page_no: int, attempt: int) -> int:
-    """Deterministic id of one attempt: unique for page numbers below 10,000 and attempts below 100."""
-    return request_id * 1_000_000 + page_no * 100 + attempt
+    """Deterministic id of one attempt; fails where page or attempt would run into another's id."""
+    if page_no >= 10_000_000 or attempt >= 100:
+        raise ValueError(f"no response id for page {page_no}, attempt {attempt} of request {request_id}")
+    return request_id * 1_000_000_000 + page_no * 100 + attempt
 
 
 class HttpTransport:

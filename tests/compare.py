@@ -24,11 +24,8 @@ def norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (Decimal, float)):
-        f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return float(f"{f:.9g}")
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, int):
         return float(v) if abs(v) < 2**53 else v
     if isinstance(v, dt.datetime):
@@ -39,6 +36,8 @@ def norm(v):
 
 
 def sort_key(row):
+    """Numbers sort as numbers of nine digits, whatever their type on either side."""
+    row = [float(f"{x:.9g}") if isinstance(x, (Decimal, float)) else x for x in row]
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
@@ -57,7 +56,7 @@ def assert_same(spark_rows, sql_rows, ordered: bool = False):
     for x, y in zip(a, b):
         assert len(x) == len(y), f"width {x} vs {y}"
         for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
+            if isinstance(u, float) and isinstance(v, (float, Decimal)) or isinstance(v, float) and isinstance(u, Decimal):
                 assert math.isclose(u, v, rel_tol=1e-7, abs_tol=1e-9), f"{x} != {y}"
             else:
                 assert u == v, f"{x} != {y}"

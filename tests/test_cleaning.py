@@ -8,11 +8,13 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.functions.names import clean_name
 from strata.operators import cleaning, records
+from strata.plans.notebooks import records_as_columns
 
 
 def test_clean_keeps_rows_and_stamps(spark):
@@ -241,3 +243,17 @@ def test_flatten_nested_job_has_roi_leaves(spark, sf001):
     got = jobs.flatten_nested(spark, sf001).where(F.col("column_name").startswith("roi")).select("column_name").distinct()
     names = {r[0] for r in got.collect()}
     assert {"roi_currency", "roi_percentage", "roi_times"} <= names or names == {"roi"}
+
+
+def test_missing_json_numbers_become_zero(spark):
+    rows = [('{"n":1.5,"s":"x","w":12345678901234567890}',), ('{"n":null,"s":null,"w":"3"}',)]
+    table = records_as_columns(spark.createDataFrame(rows, "record string"))
+    assert dict(table.dtypes) == {"n": "double", "s": "string", "w": "decimal(38,0)"}
+    got = {tuple(r) for r in cleaning.fill_nulls(table).collect()}
+    assert got == {(1.5, "x", 12345678901234567890), (0.0, "", 3)}
+
+
+def test_jobs_report_removed_rows(spark, sf0001):
+    removed = Observation()
+    groups = jobs.dedupe_rows(spark, sf0001, removed).collect()
+    assert removed.get["removed"] == sum(r["copies"] for r in groups) - len(groups)

@@ -252,3 +252,60 @@ def test_ingest_stats_counts_every_attempt(spark, sf001):
         want[endpoint[rid]][1] += 1
     got = {(r["source_api"], r["endpoint"]): [r["requests"], r["records"]] for r in jobs.ingest_stats(spark, sf001).collect()}
     assert got == want
+
+
+def response(number, body, endpoint="/coins/markets", pagination="page", page_no=1, attempt=1):
+    """A successful response made up for the tests."""
+    at = dt.datetime(2026, 3, 1, 12, number)
+    return (number, 7, "market_api", endpoint, pagination, page_no, attempt, "{}", 200, "{}", body, at, at)
+
+
+def coins(df):
+    return sorted(r["coin_id"] for r in df.collect())
+
+
+def test_stream_forgets_what_a_retry_replaces(spark, tmp_path):
+    from strata.operators.loading import Warehouse
+    from strata.streaming.markets import RESPONSE_SCHEMA, MarketStream
+
+    stream = MarketStream(Warehouse(spark, prefix="stream_retry_"))
+    seen = []
+    for attempt, body in enumerate(["[{broken", '[{"id":"a"},{"id":"b"}]', "[]"], 1):
+        part = spark.createDataFrame([response(attempt, body, attempt=attempt)], RESPONSE_SCHEMA)
+        part.coalesce(1).write.parquet(str(tmp_path / f"inbox/part{attempt}"))
+        stream.run(spark, str(tmp_path / "inbox/part*"), str(tmp_path / "progress"))
+        seen.append((coins(stream.staged()), stream.quarantine().count()))
+    assert seen == [([], 1), (["a", "b"], 0), ([], 0)]
+
+
+def test_late_page_is_loaded_once(spark):
+    from strata.operators.loading import Warehouse
+    from strata.plans import ingest
+    from strata.streaming.markets import RESPONSE_SCHEMA
+
+    wh = Warehouse(spark, prefix="late_page_")
+    pages = [response(1, '[{"id":"a"}]'), response(2, '[{"id":"b"},{"id":"c"}]', page_no=2)]
+    loaded = [
+        ingest.markets_ingest(wh, spark.createDataFrame(pages[:n], RESPONSE_SCHEMA), dt.datetime(2026, 3, 2)).loaded
+        for n in (1, 2, 2)
+    ]
+    assert loaded == [1, 2, 0]
+    assert coins(wh.table("staging", "coingecko_coins")) == ["a", "b", "c"]
+
+
+def test_body_without_its_array_gives_no_row(spark):
+    from strata.operators.loading import Warehouse
+    from strata.plans import ingest
+    from strata.streaming.markets import RESPONSE_SCHEMA
+
+    wh = Warehouse(spark, prefix="no_array_")
+    trending = response(1, '{"note":"none"}', "/search/trending", "none")
+    books = response(2, '{"name":"maps"}', "/subjects/maps.json", "none")
+    at = dt.datetime(2026, 3, 2)
+    assert ingest.trending_ingest(wh, spark.createDataFrame([trending], RESPONSE_SCHEMA), at).rows.count() == 0
+    assert ingest.books_ingest(wh, spark.createDataFrame([books], RESPONSE_SCHEMA), at).rows.count() == 0
+
+
+def test_named_stream_goes_on_where_it_stopped(spark, sf0001):
+    first = jobs.markets_stream_ingest(spark, sf0001, prefix="named_stream_").count()
+    assert first == jobs.markets_stream_ingest(spark, sf0001, prefix="named_stream_").count() > 0
