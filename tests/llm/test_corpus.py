@@ -217,6 +217,16 @@ def test_licence_families_and_unknown_notices(spark, documents, nothing):
     assert got == {(80, 1): "mit", (81, 1): "apache-2.0", (82, 1): "unknown", (83, 1): "unknown"}
 
 
+def test_licence_notices_without_keywords_and_over_several_lines(spark, documents):
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation"
+    notices = ["Distributed under GPLv3", "Released under MIT", f"\n{gpl}\n\n{prose(7)}", "Distribuito con licenza MIT."]
+    rows = documents.unionByName(
+        spark.createDataFrame([(80 + i, f"{prose(i)}\n{n}") for i, n in enumerate(notices)], "doc_id long, text string"), allowMissingColumns=True
+    )
+    got = {(r["doc_id"], r["paragraph"]): r["licence"] for r in find_licences(rows).collect()}
+    assert got == {(80, 1): "gpl", (81, 1): "mit", (82, 2): "gpl", (83, 1): "mit"}
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     # Calls made up for the test, some of them wrong on purpose.
     calls = spark.createDataFrame(
