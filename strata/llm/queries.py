@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm.decontaminate import benchmark_matches
 from strata.llm.grammar_files import read_token_index, write_token_files
+from strata.llm.hard_negatives import mine_hard_negatives
 from strata.llm.licences import find_licences
 from strata.llm.line_dedup import drop_repeated_lines
+from strata.llm.main_text import extract_main_text
 from strata.llm.near_copies import near_copy_groups
 from strata.llm.packing import pack_documents
 from strata.llm.text_scores import score_texts
@@ -78,3 +80,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of the documents that speaks of a licence, with the licence family."""
     return find_licences(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Every seventh row takes the next label, which gives anchors near neighbours of another label.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
