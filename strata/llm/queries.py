@@ -6,6 +6,7 @@ returns its full result.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,6 +20,7 @@ from strata.llm.main_text import extract_main_text
 from strata.llm.near_copies import near_copy_groups
 from strata.llm.packing import pack_documents
 from strata.llm.text_scores import score_texts
+from strata.llm.token_alignment import align_tokenizers
 from strata.llm.token_ids import default_tokenizer_path
 from strata.llm.toxicity import fit_toxicity, fold, toxicity_scores
 from strata.llm.vectors import nearest_vectors
@@ -95,3 +97,10 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level vocabulary and a sentence-piece model divide every document."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(vocabularies, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(read_table(spark, folder, "documents"), *paths)
