@@ -27,7 +27,8 @@ from strata.operators.loading import Warehouse
 from strata.plans import ingest, notebooks, refresh
 from strata.schemas import SNAPSHOT_LENGTH_LIMITS
 from strata.session import run_token, use_utc
-from strata.sources import landing, responses, scan
+from strata.sources import landing, responses, rest, scan
+from strata.sources.chains import replay_chains
 from strata.tables import STAGED_TABLES, read_table
 
 log = logging.getLogger(__name__)
@@ -111,6 +112,15 @@ def ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
     return landing.ingest_stats(resp, responses.read_chains(resp).records)
 
 
+def rest_live_scan(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Read every chain of the request table from the recorded API and land each attempt once."""
+    wh = scratch_warehouse(spark, "live", prefix)
+    replies = _read(spark, folder, "api_replies")
+    return rest.land_chains(
+        wh, _read(spark, folder, "api_requests"), lambda requests: replay_chains(requests, replies), _now()
+    )
+
+
 def sql_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots of one coin over a time range, through a query with bound parameters."""
     snaps = _read(spark, folder, "market_snapshots")

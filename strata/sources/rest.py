@@ -1,51 +1,51 @@
-"""Live REST extraction as a Spark data source.
-
-``spark.read.format("strata_rest")`` fetches request chains over HTTP inside
-tasks: one input partition per request chain, so chains are fetched in
-parallel across executors and each task walks its own pages in order
-(the next request depends on the previous page).  Every attempt becomes one
-row in the shape of the landed-response table (``api_responses``), so the
-result can be landed once and then read by
-:func:`strata.sources.responses.read_chains` and the loaders without ever
-fetching again.
-
-Options:
-
-``requests``      JSON list of chains: ``{"request_id", "endpoint",
-                  "pagination", "params", "page_size", "results_key", "cursor_key",
-                  "max_pages"}``; ``pagination`` is one of none, offset,
-                  cursor, link, page (anything else fails the job).
-``base_url``      prefix of every endpoint.
-``source_api``    value of the ``source_api`` column.
+"""Live REST extraction.
+
+Request chains are fetched over HTTP inside tasks, so chains are read in parallel
+while each makes its own calls in order (:mod:`strata.sources.chains`).  Every
+attempt becomes one row in the shape of the landed-response table
+(``api_responses``).  :func:`land_chains` lands them, and later steps read them with
+:func:`strata.sources.responses.read_chains` without fetching again.
+
+:func:`fetch_chains` takes the chains from a table.  ``format("strata_rest")`` is a
+data source for a short list of chains.  Both take these options:
+
 ``token``         bearer token sent as ``Authorization``; never written to rows.
 ``headers``       JSON object of extra request headers.
 ``timeout``       seconds per request (default 30).
-``rate``          requests per second for the whole read (default 10); each
-                  of the ``n`` chains is paced at ``rate / n``.
-``retries``       retries on 429, 500, 502, 503 and 504 (default 3), waiting
-                  ``backoff * 2**k`` seconds (``backoff`` default 1).
-``transport``     ``http`` (default) or ``replay:<file>``: a JSON file of
-                  recorded exchanges, ``{"<url>": [{"status", "headers",
-                  "body"}, ...]}``, served in order per URL.
+``rate``          requests per second for the whole read (default 10), shared
+                  evenly by the tasks that read.
+``retries``       retries on lost connections, 429, 500, 502, 503 and 504
+                  (default 3), waiting ``backoff * 2**k`` seconds (``backoff``
+                  default 1).
+``transport``     ``http`` (default) or ``replay:<json>``: recorded exchanges,
+                  ``{"<url>": [{"status", "headers", "body"}, ...]}``, served in
+                  order per URL.
+
+The data source also takes ``requests``, a JSON list of chains (``request_id``,
+``endpoint``, ``pagination``, ``params``, ``page_size``, ``results_key``,
+``cursor_key``), and ``base_url`` and ``source_api`` for all of them.
 """
 
 from __future__ import annotations
 
 import http.client
-import itertools
 import json
 import sys
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from strata.functions.json import records_of
-from strata.sources.responses import KNOWN_MODES
+from strata.operators.loading import Warehouse, max_id
+from strata.sources.chains import LOST, RETRIES, RETRY_STATUS, Chain, answer, chain_calls, origin
+from strata.sources.responses import KNOWN_MODES, check_modes
 
 # Ship this module to Python workers by value; executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,39 +55,42 @@ RESPONSE_DDL = (
     "page_no int, attempt int, params string, status_code int, headers string, body string, "
     "fetched_at timestamp, landed_at timestamp"
 )
-#: Status of an attempt whose connection was lost.
-LOST = 0
-RETRY_STATUS = (LOST, 429, 500, 502, 503, 504)
+ATTEMPT_DDL = RESPONSE_DDL.replace("response_id bigint, ", "").replace(", landed_at timestamp", "")
+NAMESPACE, TABLE = "staging", "api_attempts"
+#: Attempts that a task hands over at a time.
+BATCH_ROWS = 64
 
 
-def response_id(request_id: int, page_no: int, attempt: int) -> int:
-    """Deterministic id of one attempt; fails where page or attempt would run into another's id."""
-    if page_no >= 10_000_000 or attempt >= 100:
-        raise ValueError(f"no response id for page {page_no}, attempt {attempt} of request {request_id}")
-    return request_id * 1_000_000_000 + page_no * 100 + attempt
+class SameHost(urllib.request.HTTPRedirectHandler):
+    """Follows redirects within a host only, since a request's headers go along."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        if origin(newurl) != origin(req.full_url):
+            return None
+        return super().redirect_request(req, fp, code, msg, headers, newurl)
 
 
 class HttpTransport:
     def __init__(self, timeout: float):
         self.timeout = timeout
+        self.opener = urllib.request.build_opener(SameHost)
 
     def get(self, url: str, headers: dict):
         req = urllib.request.Request(url, headers=headers)
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            with self.opener.open(req, timeout=self.timeout) as resp:
                 return resp.status, dict(resp.headers.items()), resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, dict(err.headers.items()), err.read().decode("utf-8", "replace")
-        except (OSError, http.client.HTTPException) as lost:
-            return LOST, {}, str(lost)
+        except (OSError, http.client.HTTPException):
+            return LOST, None, ""
 
 
 class ReplayTransport:
-    """Serves recorded exchanges from a JSON file, in order per URL (for tests and re-runs)."""
+    """Serves recorded exchanges, in order per URL (for tests and trials)."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as fh:
-            self.exchanges = {url: list(items) for url, items in json.load(fh).items()}
+    def __init__(self, exchanges: str):
+        self.exchanges = {url: list(items) for url, items in json.loads(exchanges).items()}
 
     def get(self, url: str, headers: dict):
         queue = self.exchanges.get(url)
@@ -97,26 +100,43 @@ class ReplayTransport:
         return item.get("status", 200), item.get("headers", {}), item.get("body", "")
 
 
-def _next_link(headers: dict):
-    link = next((v for k, v in headers.items() if k.lower() == "link"), None)
-    if not link:
-        return None
-    for part in link.split(","):
-        if 'rel="next"' in part.replace(" ", "") or "rel=next" in part.replace(" ", ""):
-            start, end = part.find("<"), part.find(">")
-            if 0 <= start < end:
-                return part[start + 1 : end]
-    return None
-
-
-def _origin(url: str) -> str:
-    p = urllib.parse.urlsplit(url)
-    return f"{p.scheme}://{p.netloc}".lower()
+class Client:
+    """Makes the calls of chains one after another, at a share of the allowed rate."""
+
+    def __init__(self, options: dict, readers: int):
+        kind = options.get("transport", "http")
+        self.transport = ReplayTransport(kind[len("replay:") :]) if kind.startswith("replay:") else HttpTransport(float(options.get("timeout", 30)))
+        self.headers = dict(json.loads(options.get("headers", "{}")))
+        if options.get("token"):
+            self.headers["Authorization"] = f"Bearer {options['token']}"
+        rate = float(options.get("rate", 10))
+        self.interval = readers / rate if rate > 0 else 0.0
+        self.retries, self.backoff = int(options.get("retries", RETRIES)), float(options.get("backoff", 1))
+        self.last = 0.0
+
+    def attempts(self, request_id: int, source_api: str | None, chain: Chain) -> Iterator[tuple]:
+        """Rows of ``ATTEMPT_DDL``, one per attempt."""
+        calls = chain_calls(chain, self.retries)
+        call = next(calls)
+        while call:
+            time.sleep(max(0.0, self.last + self.interval - time.monotonic()))
+            self.last = time.monotonic()
+            status, headers, body = self.transport.get(call.url, self.headers)
+            yield (
+                request_id, source_api, chain.endpoint, chain.pagination, call.page_no, call.attempt, call.params,
+                status, None if headers is None else json.dumps(headers), body, datetime.now(timezone.utc).replace(tzinfo=None),
+            )
+            if status in RETRY_STATUS and call.attempt <= self.retries:
+                time.sleep(self.backoff * 2 ** (call.attempt - 1))
+            try:
+                call = calls.send(answer(status, headers, body, chain.pagination, chain.results_key, chain.cursor_key))
+            except StopIteration:
+                call = None
 
 
 class ChainPartition(InputPartition):
-    def __init__(self, spec: dict):
-        super().__init__(spec)
+    def __init__(self, index: int, spec: dict):
+        super().__init__(index)
         self.spec = spec
 
 
@@ -129,101 +149,17 @@ class RestReader(DataSourceReader):
                 raise ValueError(f"unknown pagination mode(s): {spec.get('pagination')}")
 
     def partitions(self):
-        return [ChainPartition(spec) for spec in self.specs]
-
-    def _transport(self):
-        kind = self.options.get("transport", "http")
-        if kind.startswith("replay:"):
-            return ReplayTransport(kind[len("replay:") :])
-        return HttpTransport(float(self.options.get("timeout", "30")))
+        return [ChainPartition(index, spec) for index, spec in enumerate(self.specs)]
 
     def read(self, partition):
         spec = partition.spec
-        opts = self.options
-        transport = self._transport()
-        headers = dict(json.loads(opts.get("headers", "{}")))
-        if opts.get("token"):
-            headers["Authorization"] = f"Bearer {opts['token']}"
-        rate = float(opts.get("rate", "10")) / max(len(self.specs), 1)
-        interval = 1.0 / rate if rate > 0 else 0.0
-        retries, backoff = int(opts.get("retries", "3")), float(opts.get("backoff", "1"))
-        base = opts.get("base_url", "").rstrip("/")
-        source_api = opts.get("source_api")
-        rid = int(spec["request_id"])
-        endpoint = spec["endpoint"]
-        mode = spec.get("pagination", "none")
-        size = int(spec.get("page_size", 100))
-        max_pages = int(spec["max_pages"]) if spec.get("max_pages") else None
-        key = spec.get("results_key", "results")
-        params = dict(spec.get("params", {}))
-        last = [0.0]
-
-        def fetch(url, page_no, sent):
-            for attempt in range(1, retries + 2):
-                wait = last[0] + interval - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                last[0] = time.monotonic()
-                status, rheaders, body = transport.get(url, headers)
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield (
-                    response_id(rid, page_no, attempt), rid, source_api, endpoint, mode, page_no, attempt,
-                    json.dumps(sent, sort_keys=True), status, json.dumps(rheaders), body, now, now,
-                )
-                if status not in RETRY_STATUS or attempt > retries:
-                    return
-                time.sleep(backoff * 2 ** (attempt - 1))
-
-        def url_of(query):
-            q = urllib.parse.urlencode(query)
-            return f"{base}{endpoint}" + (f"?{q}" if q else "")
-
-        url = None
-        offset, cursor, running = 0, None, 0
-        for page_no in itertools.count(1):
-            if max_pages and page_no > max_pages:
-                raise RuntimeError(f"request {rid} has more than {max_pages} pages")
-            query = dict(params)
-            if mode == "page":
-                query.update(page=page_no, per_page=size)
-            elif mode == "offset":
-                query.update(offset=offset, limit=size)
-            elif mode == "cursor":
-                query.update(limit=size, **({"cursor": cursor} if cursor else {}))
-            elif mode == "link" and page_no == 1:
-                query.update(per_page=size)
-            target = url if (mode == "link" and page_no > 1) else url_of(query)
-            rows = list(fetch(target, page_no, query if target != url else {}))
-            yield from rows
-            status, rheaders, body = rows[-1][8], json.loads(rows[-1][9]), rows[-1][10]
-            if status != 200:
-                return
-            try:
-                value = json.loads(body)
-            except ValueError:
-                return
-            recs = records_of(value, mode, key)
-            running += len(recs)
-            if mode == "none":
-                return
-            if mode == "page" and not recs:
-                return
-            if mode == "offset":
-                total = value.get("total") if isinstance(value, dict) else None
-                if not recs or (isinstance(total, (int, float)) and running >= total) or (page_no == 1 and isinstance(value, list)):
-                    return
-                offset += len(recs)
-            if mode == "cursor":
-                cursor = value.get(spec.get("cursor_key", "next_cursor")) if isinstance(value, dict) else None
-                if not recs or not cursor:
-                    return
-            if mode == "link":
-                url = _next_link(rheaders)
-                if url is None:
-                    return
-                # Headers may hold a token, which no other host may see.
-                if _origin(url) != _origin(base):
-                    return
+        chain = Chain(
+            self.options.get("base_url", ""), spec["endpoint"], spec.get("pagination", "none"), int(spec.get("page_size", 100)),
+            spec.get("params", {}), spec.get("results_key"), spec.get("cursor_key"),
+        )
+        client = Client(self.options, len(self.specs))
+        for number, row in enumerate(client.attempts(int(spec["request_id"]), self.options.get("source_api"), chain)):
+            yield ((partition.value << 33) + number, *row, row[-1])
 
 
 class RestDataSource(DataSource):
@@ -243,3 +179,56 @@ class RestDataSource(DataSource):
 def register(spark) -> None:
     """Make ``strata_rest`` available to ``spark.read.format``."""
     spark.dataSource.register(RestDataSource)
+
+
+def fetch_chains(requests: DataFrame, readers: int | None = None, **options) -> DataFrame:
+    """Fetch every chain of a request table; one row per attempt, without id and landing time.
+
+    ``requests`` has ``request_id, source_api, base_url, endpoint, pagination,
+    page_size, params, results_key, cursor_key``.  ``readers`` tasks (default: one
+    per core) share the chains and the rate.
+    """
+    check_modes(requests)
+    readers = readers or requests.sparkSession.sparkContext.defaultParallelism
+    names = [field.split()[0] for field in ATTEMPT_DDL.split(", ")]
+    types = [pa.int64(), *[pa.string()] * 3, pa.int32(), pa.int32(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.timestamp("us", "UTC")]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client, rows = Client(options, readers), []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+
+        for part in batches:
+            for spec in part.to_pylist():
+                chain = Chain(
+                    spec["base_url"], spec["endpoint"], spec["pagination"], spec["page_size"],
+                    json.loads(spec["params"] or "{}"), spec["results_key"], spec["cursor_key"],
+                )
+                for row in client.attempts(spec["request_id"], spec["source_api"], chain):
+                    rows.append(row)
+                    if len(rows) == BATCH_ROWS:
+                        yield batch()
+                        rows.clear()
+        if rows:
+            yield batch()
+
+    columns = ["request_id", "source_api", "base_url", "endpoint", "pagination", "page_size", "params", "results_key", "cursor_key"]
+    return requests.select(*columns).repartition(readers, "request_id").mapInArrow(fetch, ATTEMPT_DDL)
+
+
+def land_chains(wh: Warehouse, requests: DataFrame, attempts, run_time) -> DataFrame:
+    """Land the attempts of chains not landed yet; returns the landed table.
+
+    ``attempts`` reads a table of requests, as :func:`fetch_chains` does.  A chain is
+    landed whole or not at all, so a rerun fetches only what is missing.
+    """
+    wh.create_table(NAMESPACE, TABLE, RESPONSE_DDL)
+    landed = wh.table(NAMESPACE, TABLE)
+    new = requests.join(landed.select("request_id").distinct(), "request_id", "left_anti")
+    rows, now = attempts(new), F.lit(run_time).cast("timestamp")
+    if "fetched_at" not in rows.columns:
+        rows = rows.withColumn("fetched_at", now)
+    number = F.monotonically_increasing_id() + max_id(landed, "response_id") + 1
+    wh.append(rows.select(number.alias("response_id"), "*", now.alias("landed_at")), NAMESPACE, TABLE)
+    return wh.table(NAMESPACE, TABLE)

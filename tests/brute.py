@@ -144,3 +144,67 @@ def read_all(folder: str, mode: str | None = None, endpoint=None):
         for page_no, pos, rec in recs:
             result[(rid, page_no, pos)] = rec
     return result
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    cur = duckdb.connect().execute(f"SELECT * FROM read_parquet('{table_path(folder, name)}')")
+    return [dict(zip([d[0] for d in cur.description], r)) for r in cur.fetchall()]
+
+
+def live_attempts(folder: str) -> list[tuple]:
+    """Every attempt at the recorded API, each chain followed page by page."""
+    replies = {}
+    for r in table_rows(folder, "api_replies"):
+        key = (r["request_id"], r["url"], r["attempt"])
+        if key not in replies or r["reply_id"] < replies[key]["reply_id"]:
+            replies[key] = r
+    out = []
+    for q in table_rows(folder, "api_requests"):
+        mode, size, base = q["pagination"], q["page_size"], json.loads(q["params"])
+        host = re.match(r"\w+://[^/]+", q["base_url"])[0]
+        key, cursor_key = q["results_key"] or "results", q["cursor_key"] or "next_cursor"
+        page, got, cursor, link = 0, 0, None, None
+        while True:
+            page += 1
+            sent = dict(base)
+            if mode == "page":
+                sent |= {"page": page, "per_page": size}
+            if mode == "offset":
+                sent |= {"offset": got, "limit": size}
+            if mode == "cursor":
+                sent |= {"limit": size} | ({"cursor": cursor} if page > 1 else {})
+            if mode == "link":
+                sent |= {"per_page": size}
+            url = q["base_url"] + q["endpoint"] + ("?" + "&".join(f"{k}={sent[k]}" for k in sorted(sent)) if sent else "")
+            if link:
+                url, sent = link, {}
+            for attempt in (1, 2, 3, 4):
+                r = replies.get((q["request_id"], url, attempt), {"status_code": 0, "headers": None, "body": ""})
+                seen = (r["status_code"], r["headers"], r["body"])
+                out.append((q["request_id"], page, attempt, q["source_api"], q["endpoint"], mode, canon(sent), *seen))
+                if r["status_code"] not in (0, 429, 500, 502, 503, 504):
+                    break
+            if r["status_code"] != 200 or mode == "none":
+                break
+            ok, value = parse(r["body"])
+            if mode == "link":
+                heads = json.loads(r["headers"] or "{}")
+                found = re.search(r'<([^<>]*)>; rel="next"', heads.get("Link", ""))
+                link = found and found[1]
+                if not link or not link.startswith(host + "/"):
+                    break
+                continue
+            records = value if isinstance(value, list) else value.get(key) if isinstance(value, dict) else []
+            records = records if isinstance(records, list) else []
+            got += len(records)
+            if not records:
+                break
+            if mode == "offset":
+                total = value.get("total") if isinstance(value, dict) else None
+                if total is not None and got >= total or page == 1 and isinstance(value, list):
+                    break
+            if mode == "cursor":
+                cursor = value.get(cursor_key) if isinstance(value, dict) else None
+                if not cursor:
+                    break
+    return out
