@@ -24,7 +24,7 @@ from strata.operators.joblog import NAMESPACE as JOB_NS
 from strata.operators.joblog import TABLE as JOB_TABLE
 from strata.operators.joblog import job_table, replay_events
 from strata.operators.loading import Warehouse
-from strata.plans import ingest, notebooks, refresh
+from strata.plans import daily, ingest, notebooks, refresh
 from strata.schemas import SNAPSHOT_LENGTH_LIMITS
 from strata.session import run_token, use_utc
 from strata.sources import landing, responses, rest, scan
@@ -399,6 +399,15 @@ def weekly_performance(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.period_performance(*_star_inputs(spark, folder), grain="week")
 
 
+def daily_warehouse_run(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """Stage new responses, refresh dimension and facts, and return the facts with names.
+
+    With the ``prefix`` of an earlier run, only what has landed since is taken up.
+    """
+    wh = _seeded_dimension(spark, folder, "daily", prefix)
+    return daily.daily_run(wh, _read(spark, folder, "api_responses"), _now())
+
+
 def star_schema_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild calendar, coin dimension and daily fact; row count of each table written."""
     wh = _seeded_dimension(spark, folder, "refresh")

@@ -50,7 +50,10 @@ TABLES = {
         "raw_payload string, extracted_at timestamp, loaded_at timestamp",
         (),
     ),
-    ("staging", "coingecko_coins"): (f"request_id bigint, page_no int, {MARKET_COLUMNS_DDL}, {AUDIT}", ()),
+    ("staging", "coingecko_coins"): (
+        f"request_id bigint, page_no int, last_page_no int, last_position int, {MARKET_COLUMNS_DDL}, {AUDIT}, load_date date",
+        ("load_date",),
+    ),
     ("staging", "coingecko_list"): (f"coin_id string, symbol string, name string, {AUDIT}", ()),
     ("staging", "coingecko_global"): (f"request_id bigint, {GLOBAL_COLUMNS_DDL}, {AUDIT}", ()),
     ("staging", "coingecko_trending"): (f"request_id bigint, {TRENDING_COLUMNS_DDL}, {AUDIT}", ()),

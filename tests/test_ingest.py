@@ -53,7 +53,7 @@ def chain_starts(folder):
     return starts
 
 
-def expected_markets(folder):
+def expected_markets(folder, with_text=False):
     rows = brute.load_responses(folder)
     pages = brute.best_pages(rows)
     starts = chain_starts(folder)
@@ -79,7 +79,7 @@ def expected_markets(folder):
             row["roi"] = brute.canon(d["roi"]) if d.get("roi") is not None else None
             row["_extracted_at"] = starts[rid]
             if not bad:
-                out.append(row)
+                out.append((row, text) if with_text else row)
     return out
 
 
@@ -293,6 +293,37 @@ def test_late_page_is_loaded_once(spark):
     assert coins(wh.table("staging", "coingecko_coins")) == ["a", "b", "c"]
 
 
+def test_numbers_written_differently_are_one_record(spark, tmp_path):
+    from strata.operators.loading import Warehouse
+    from strata.plans import ingest
+    from strata.streaming.markets import RESPONSE_SCHEMA
+
+    body = '[{"id":"a","current_price":1.0},{"current_price":1.00,"id":"a"},{"id":"a","current_price":1},{"id":"a","current_price":"1"}]'
+    source = spark.createDataFrame([response(1, body)], RESPONSE_SCHEMA)
+    rows = ingest.markets_ingest(Warehouse(spark, prefix="same_number_"), source, dt.datetime(2026, 3, 2)).rows
+    # The text "1" is another JSON value than the number.
+    assert coins(rows) == ["a", "a"]
+
+
+def test_late_responses_give_what_one_load_over_all_gives(spark):
+    """A page fetched earlier lands late, another is fetched again, and a chain loses its pages."""
+    from strata.operators.loading import Warehouse
+    from strata.plans import ingest
+    from strata.streaming.markets import RESPONSE_SCHEMA
+
+    first = [response(5, '[{"id":"a","current_price":1}]'), response(6, '[{"id":"x"}]', page_no=2)]
+    late = [response(2, "[]", page_no=3), response(9, '[{"id":"a","current_price":9}]', attempt=2), response(10, "[]", page_no=2, attempt=2)]
+    wh = Warehouse(spark, prefix="late_all_")
+    ingest.markets_ingest(wh, spark.createDataFrame(first, RESPONSE_SCHEMA), dt.datetime(2026, 3, 2))
+    everything = spark.createDataFrame(first + late, RESPONSE_SCHEMA)
+    for day in (3, 4):
+        rows = ingest.markets_ingest(wh, everything, dt.datetime(2026, 3, day)).rows.collect()
+        assert [(r["coin_id"], int(r["current_price"]), r["_extracted_at"]) for r in rows] == [("a", 9, dt.datetime(2026, 3, 1, 12, 2))]
+    assert sorted(map(str, rows)) == sorted(
+        map(str, ingest.markets_ingest(Warehouse(spark, prefix="late_once_"), everything, dt.datetime(2026, 3, 4)).rows.collect())
+    )
+
+
 def test_body_without_its_array_gives_no_row(spark):
     from strata.operators.loading import Warehouse
     from strata.plans import ingest
