@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 
 # Ship these helpers to Python workers by value, so executors need no
@@ -223,6 +223,61 @@ def flatten_leaves(text: Column) -> Column:
     return _flatten(text)
 
 
+LIST_ROW = StructType(
+    [
+        StructField("list_name", StringType()),
+        StructField("element", IntegerType()),
+        StructField("field", StringType()),
+        StructField("value", StringType()),
+    ]
+)
+
+
+def _fields(value: dict, prefix: str = ""):
+    """Names and values below an object; nested objects give ``parent.child`` names, lists stay whole."""
+    for name, inner in value.items():
+        if isinstance(inner, dict):
+            yield from _fields(inner, f"{prefix}{name}.")
+        else:
+            yield f"{prefix}{name}", inner
+
+
+def unnest_lists_py(text):
+    """(list_name, element, field, value) rows of the list fields of a JSON object, values as canonical JSON.
+
+    An empty list, and an element that is an object without fields, give one row
+    with nulls in the places of what is missing.
+    """
+    if canonical_text(text) is None:
+        return None
+    record = loads(text)
+    rows = []
+    for name, items in record.items() if isinstance(record, dict) else ():
+        if not isinstance(items, list):
+            continue
+        if not items:
+            rows.append((name, None, None, None))
+        for place, item in enumerate(items):
+            if isinstance(item, dict):
+                found = [(name, place, field, dumps(value)) for field, value in _fields(item)]
+                rows += found or [(name, place, None, None)]
+            else:
+                rows.append((name, place, None, dumps(item)))
+    return rows
+
+
+@pandas_udf(ArrayType(LIST_ROW))
+def _unnest(text: pd.Series) -> pd.Series:
+    names = LIST_ROW.fieldNames()
+    found = map(unnest_lists_py, text)
+    return pd.Series([None if rows is None else [dict(zip(names, row)) for row in rows] for rows in found], dtype=object)
+
+
+def unnest_lists(text: Column) -> Column:
+    """Array of the rows that the list fields of a JSON object column unnest to (see :func:`unnest_lists_py`)."""
+    return _unnest(text)
+
+
 END_MARK = "end of text"
 
 

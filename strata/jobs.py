@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.json import vget
 from strata.functions.time import epoch_seconds_to_timestamp, iso_timestamp
-from strata.operators import cleaning, loading, profiling, records, views, warehouse
+from strata.operators import cleaning, joblog, loading, market, profiling, records, views, warehouse
 from strata.operators.joblog import NAMESPACE as JOB_NS
 from strata.operators.joblog import TABLE as JOB_TABLE
 from strata.operators.joblog import job_table, replay_events
 from strata.operators.loading import Warehouse
-from strata.plans import daily, ingest, notebooks, refresh
+from strata.plans import daily, ingest, notebooks, published, refresh
 from strata.schemas import SNAPSHOT_LENGTH_LIMITS
 from strata.session import run_token, use_utc
 from strata.sources import landing, responses, rest, scan
@@ -208,6 +208,16 @@ def explode_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return records.explode_authors(_read(spark, folder, "book_works"))
 
 
+def author_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per author of the catalogue, with newest name, works, subjects and publication span."""
+    return records.author_dimension(_read(spark, folder, "book_works"))
+
+
+def list_field_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every list field of the listed works, unnested into one long table."""
+    return records.list_field_rows(ingest.subject_listings(_read(spark, folder, "api_responses")).records)
+
+
 def validate_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Schema errors of the staged snapshots against expected and required columns."""
     return cleaning.validate_schema(_read(spark, folder, "market_snapshots"), EXPECTED_COLUMNS, REQUIRED_COLUMNS)
@@ -416,6 +426,19 @@ def star_schema_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def coin_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Return, volatility and deepest fall of every coin's daily closes."""
+    facts, _, _ = _star_inputs(spark, folder)
+    return market.coin_risk(facts)
+
+
+def trending_price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Price change in the week after each trending appearance, next to the market's."""
+    return market.trending_price_effect(
+        *(_read(spark, folder, name) for name in ("trending_snapshots", "market_snapshots", "global_snapshots"))
+    )
+
+
 # --- views ---------------------------------------------------------------
 
 
@@ -454,6 +477,11 @@ def load_summary(spark, folder):
     return views.load_summary(_read(spark, folder, "job_runs"))
 
 
+def loader_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures in a row, failures since the last success and abandoned runs of each loader job."""
+    return joblog.loader_health(_read(spark, folder, "job_runs"))
+
+
 def job_log(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the loader runs as start and finish events and read back the job table."""
     wh = scratch_warehouse(spark, "jobs")
@@ -462,6 +490,19 @@ def job_log(spark: SparkSession, folder: str) -> DataFrame:
     return job_table(wh.table(JOB_NS, JOB_TABLE))
 
 
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse, publish the reporting views over it by their own names, and count their rows."""
+    wh, *_ = _star(spark, folder)
+    wh.create_namespace("staging")
+    for name in ("book_works", "trending_snapshots", "global_snapshots"):
+        loading.bulk_load(_read(spark, folder, name), wh.name("staging", name), "replace")
+    wh.ensure(JOB_NS, JOB_TABLE)
+    wh.append(replay_events(_read(spark, folder, "job_runs")), JOB_NS, JOB_TABLE)
+    public = Warehouse(spark)
+    published.publish_views(wh, public)
+    return published.view_row_counts(public)
+
+
 # --- profiling -----------------------------------------------------------
 
 

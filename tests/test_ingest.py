@@ -228,6 +228,42 @@ def test_record_path_extract_descends_item(spark, sf001):
     assert {k: (r["record"], r["coin_id"]) for k, r in got.items()} == want
 
 
+def unnested(record):
+    def fields(value, prefix=""):
+        for name, inner in value.items():
+            yield from fields(inner, f"{prefix}{name}.") if isinstance(inner, dict) else [(prefix + name, brute.canon(inner))]
+
+    for name, items in record.items():
+        if isinstance(items, list):
+            if not items:
+                yield name, None, None, None
+            for i, item in enumerate(items):
+                if not isinstance(item, dict):
+                    yield name, i, None, brute.canon(item)
+                elif not item:
+                    yield name, i, None, None
+                else:
+                    yield from ((name, i, *field) for field in fields(item))
+
+
+def test_list_fields_are_unnested(spark, sf001):
+    works = expected_single(sf001, lambda e: e.startswith("/subjects/"))
+    want = [(chain, place, *row) for (chain, _, place), text in works.items() for row in unnested(json.loads(text))]
+    got = [tuple(r) for r in jobs.list_field_rows(spark, sf001).collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_lists_with_odd_elements():
+    from strata.functions.json import unnest_lists_py
+
+    text = '{"a":[],"b":[{},1.00,null,"x",[2]],"c":[{"d":{"e":null,"f":[{}]},"G":"ä"}],"h":{"i":[1]},"j":7}'
+    assert unnest_lists_py(text) == [
+        ("a", None, None, None), ("b", 0, None, None), ("b", 1, None, "1.00"), ("b", 2, None, "null"), ("b", 3, None, '"x"'),
+        ("b", 4, None, "[2]"), ("c", 0, "d.e", "null"), ("c", 0, "d.f", "[{}]"), ("c", 0, "G", '"ä"'),
+    ]
+    assert unnest_lists_py("[1]") == [] and unnest_lists_py("{") is None
+
+
 def test_serialize_and_epoch_jobs(spark, sf001):
     recs = brute.read_all(sf001, endpoint=lambda e: e == "/coins/markets")
     got = {(r["request_id"], r["page_no"], r["position"]): r for r in jobs.serialize_columns(spark, sf001).collect()}
