@@ -11,7 +11,6 @@ warehouse of that prefix when it is given, as after a stop.
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,8 +30,6 @@ from strata.sources import landing, responses, rest, scan
 from strata.sources.chains import replay_chains
 from strata.tables import STAGED_TABLES, read_table
 
-log = logging.getLogger(__name__)
-
 # Parameters of the bound-parameter scan job: one coin over a time range.
 SCAN_COIN = "aurelia"
 SCAN_START = datetime(2026, 2, 1, tzinfo=timezone.utc)
@@ -287,8 +284,11 @@ def _seeded_dimension(spark, folder, job: str, prefix: str | None = None) -> War
     return wh
 
 
-def upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest coin-list extraction into the coin registry; the batch's row count is logged."""
+def upsert(spark: SparkSession, folder: str, merged_rows: Observation | None = None) -> DataFrame:
+    """Merge the latest coin-list extraction into the coin registry.
+
+    ``merged_rows`` reports the number of rows in the batch, as ``rows``, once the result is written or counted.
+    """
     wh = _seeded_dimension(spark, folder, "upsert")
     listings = _read(spark, folder, "coin_listings")
     batch = listings.where(F.col("_extracted_at") == listings.select(F.max("_extracted_at")).scalar())
@@ -298,7 +298,8 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
         keys=["coin_id"], run_time=_now(), unique=True,
     )
     out = wh.replace(merged, "dim", "dim_coins")
-    log.info("rows in the merged batch: %d", batch.count())
+    if merged_rows is not None:
+        out = out.observe(merged_rows, F.max(F.lit(batch.count())).alias("rows"))
     return out.select("id", "coin_id", "symbol", "name", "image_url", "_extracted_at")
 
 

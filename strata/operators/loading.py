@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.schemas import FOREIGN_KEYS, NAMESPACES, QUARANTINE_TABLES, TABLES
@@ -252,17 +252,31 @@ def merge(
             shown = ", ".join(str(tuple(r[k] for k in keys)) for r in repeated)
             raise ValueError(f"batch repeats keys {shown}; pass order_by to keep the last row")
     update_columns = list(update_columns or [c for c in batch.columns if c not in keys and c in target.columns])
-    t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    s = batch.select(*keys, *update_columns).withColumn("_in_s", F.lit(True)).alias("s")
-    cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
-    joined = t.join(s, cond, "full_outer")
+    def matches(left: str, right: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}") == F.col(f"{right}.{k}") for k in keys])
+
+    source = batch.select(*keys, *update_columns)
+    if id_col is not None:
+        # Only rows with a new key need an id; a null key is always new.
+        new = source.alias("s").join(target.select(*keys).alias("t"), matches("s", "t"), "left_anti")
+        order = source.columns
+        ids = assign_ids(new, order, max_id(target, id_col), id_col)
+        ids = ids.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.col(id_col).alias("_new_id"))
+        same = reduce(lambda a, b: a & b, [source[c].eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(order)])
+        source = source.join(ids, same, "left").select(*order, "_new_id")
+    joined = (
+        target.withColumn("_in_t", F.lit(True)).alias("t")
+        .join(source.withColumn("_in_s", F.lit(True)).alias("s"), matches("t", "s"), "full_outer")
+    )
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     changed = in_s & (~in_t | reduce(lambda a, b: a | b, [~F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in update_columns]))
     out = []
     for f in target.schema.fields:
         c = f.name
-        if c in keys:
+        if c == id_col:
+            v = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col("_new_id"))
+        elif c in keys:
             v = F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
         elif c in update_columns:
             v = F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
@@ -271,19 +285,7 @@ def merge(
         else:
             v = F.col(f"t.{c}")
         out.append(v.cast(f.dataType).alias(c))
-    merged = joined.select(*out, in_t.alias("_in_t"), in_s.alias("_in_s"))
-    if id_col is None:
-        return merged.drop("_in_t", "_in_s")
-    existing = merged.where("_in_t").drop("_in_t", "_in_s")
-    new = merged.where(~F.col("_in_t")).drop("_in_t", "_in_s", id_col)
-    order = keys + [c for c in update_columns if c not in keys]
-    ids = assign_ids(new, order, max_id(target, id_col), id_col)
-    ids = ids.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], F.col(id_col).alias("_new_id"))
-    cond_new = reduce(lambda a, b: a & b, [new[c].eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(order)])
-    inserted = new.join(ids, cond_new, "inner").select(
-        *[(F.col("_new_id") if c == id_col else new[c]).alias(c) for c in target.columns]
-    )
-    return existing.unionByName(inserted)
+    return joined.select(*out)
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys, id_col: str | None = "id") -> DataFrame:

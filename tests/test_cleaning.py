@@ -67,15 +67,15 @@ def test_drop_sparse_columns_half(spark):
 
 
 def test_fill_nulls_by_type(spark):
-    df = spark.createDataFrame(
-        [(1.0, "a", None, None, True), (None, None, None, None, None), (float("nan"), "c", Decimal("5"), dt.datetime(2026, 1, 1), False)],
-        "nums double, strs string, n decimal(10,2), t timestamp, b boolean",
+    day = dt.date(2026, 4, 5)
+    loads = spark.createDataFrame(
+        [(7, None, None, day, [1]), (None, "unknown", Decimal("-2.50"), None, None)],
+        "rank int, endpoint string, dominance decimal(8,4), day date, pages array<int>",
     )
-    rows = cleaning.fill_nulls(df).collect()
-    assert (rows[1]["nums"], rows[1]["strs"], float(rows[1]["n"]), rows[1]["t"], rows[1]["b"]) == (0.0, "", 0.0, None, None)
-    assert rows[2]["nums"] == 0.0
-    kept = cleaning.fill_nulls(df, exclude=["strs"]).collect()
-    assert kept[1]["strs"] is None
+    assert [tuple(r) for r in cleaning.fill_nulls(loads).collect()] == [
+        (7, "", Decimal("0"), day, [1]), (0, "unknown", Decimal("-2.50"), None, None),
+    ]
+    assert cleaning.fill_nulls(loads, exclude=["rank"]).collect()[1]["rank"] is None
 
 
 def test_dedupe_rows_counts_removed(spark):
@@ -109,6 +109,12 @@ def test_infer_types_keeps_every_digit_of_whole_numbers(spark):
     assert _infer(spark, ["9007199254740993", "12.0"]) == ("bigint", 0, [9007199254740993, 12])
 
 
+def test_infer_types_counts_whole_numbers_that_are_too_large(spark):
+    assert _infer(spark, ["100000000000000000000", "5"]) == ("bigint", 1, [None, 5])
+    assert _infer(spark, ["9223372036854775807", "-9223372036854775808"])[:2] == ("bigint", 0)
+    assert _infer(spark, ["1e60", "0.5"])[:2] == ("double", 0)
+
+
 def test_infer_types_share_boundary(spark):
     kind, _, _ = _infer(spark, ["1", "2", "3", "4", "x"])
     assert kind == "string"

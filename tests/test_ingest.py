@@ -373,6 +373,18 @@ def test_body_without_its_array_gives_no_row(spark):
     assert ingest.books_ingest(wh, spark.createDataFrame([books], RESPONSE_SCHEMA), at).rows.count() == 0
 
 
+def test_global_figures_come_from_the_data_object_only(spark):
+    from strata.operators.loading import Warehouse
+    from strata.plans import ingest
+    from strata.streaming.markets import RESPONSE_SCHEMA
+
+    bodies = ['{"markets":5,"status":"down"}', '{"data":{"markets":6},"markets":5}', '{"data":null}', '[{"markets":7}]']
+    rows = [(n, n, *response(n, body, "/global", "none")[2:]) for n, body in enumerate(bodies)]
+    source = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    found = ingest.global_ingest(Warehouse(spark, prefix="global_data_"), source, dt.datetime(2026, 3, 2)).rows
+    assert sorted((r["request_id"], r["markets"]) for r in found.collect()) == [(0, None), (1, 6), (2, None), (3, None)]
+
+
 def test_named_stream_goes_on_where_it_stopped(spark, sf0001):
     first = jobs.markets_stream_ingest(spark, sf0001, prefix="named_stream_").count()
     assert first == jobs.markets_stream_ingest(spark, sf0001, prefix="named_stream_").count() > 0

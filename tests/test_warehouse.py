@@ -230,3 +230,13 @@ def test_merge_repeated_keys_need_an_order(spark):
         loading.merge(target, batch.drop("seq"), ["coin_id"], id_col="id")
     rows = loading.merge(target, batch, ["coin_id"], ["symbol"], id_col="id", order_by=["seq"]).collect()
     assert [(r["id"], r["symbol"]) for r in rows] == [(1, "Y")]
+
+
+def test_upsert_reports_the_rows_of_its_batch(spark, sf0001):
+    from compare import duck
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    jobs.upsert(spark, sf0001, seen).count()
+    latest = "SELECT count(DISTINCT coin_id) FROM coin_listings WHERE _extracted_at = (SELECT max(_extracted_at) FROM coin_listings)"
+    assert seen.get["rows"] == duck(sf0001).execute(latest).fetchone()[0]
