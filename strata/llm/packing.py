@@ -31,7 +31,7 @@ from strata.llm.words import parts
 
 SEQUENCE_TOKENS = 4096
 #: Tokens of a block; a block ends with the first document that reaches it.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 #: Attention's share of the work per token and per token attended to, against a
 #: linear part of 1; 1 / (6 * width) for a transformer layer 2,048 wide.
 QUADRATIC_COST = 1 / 12_288
