@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from strata.llm.token_ids import encoder, share_tokenizer
 from strata.llm.words import gather, parts
@@ -31,9 +31,8 @@ from strata.llm.words import gather, parts
 BASE = 1 << 20
 #: Tokens after which a shard ends (with the document that reaches it).
 SHARD_TOKENS = 1_000_000
-#: Occurrences a pair needs to get a rule, and the most rounds of replacement.
+#: Occurrences a pair needs to get a rule.
 LEAST_PAIRS = 16
-ROUNDS = 5
 #: Size (in bits) of the table that finds a pair's rule.
 SLOT_BITS = 20
 
@@ -52,16 +51,14 @@ class Grammar(NamedTuple):
     doc_symbols: np.ndarray
 
 
-def compress(ids: np.ndarray, doc_starts: np.ndarray, least: int = LEAST_PAIRS, rounds: int = ROUNDS) -> Grammar:
-    """Replace frequent pairs by nonterminals.  ``doc_starts`` has the total as its last entry."""
+def compress(ids: np.ndarray, doc_starts: np.ndarray, least: int = LEAST_PAIRS) -> Grammar:
+    """Replace pairs by nonterminals until none is frequent.  ``doc_starts`` has the total as its last entry."""
     symbols = ids.astype(np.uint32)
     last = np.zeros(len(ids) + 1, bool)
     last[doc_starts[1:] - 1] = True  # an empty run of documents marks the spare entry at the end
     last = last[:-1]
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         open_pairs = ~last[:-1]
@@ -234,12 +231,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.parquet(path)
     parts = shards.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     # One row for each file written, however many documents there are.
-    earlier = parts.select(F.col("part").alias("earlier"), F.col("tokens").alias("earlier_tokens"))
-    offsets = (
-        parts.join(F.broadcast(earlier), F.col("earlier") < F.col("part"), "left")
-        .groupBy("part")
-        .agg(F.coalesce(F.sum("earlier_tokens"), F.lit(0)).alias("offset"))
-    )
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
     return (
         shards.mapInArrow(decode, "part int, doc_id long, start_in_part long, n_tokens long, ids_crc32 long")
         .join(F.broadcast(offsets), "part")

@@ -75,7 +75,7 @@ def test_grammar_round_trip_and_slices():
     r = np.random.default_rng(1)
     ids = np.concatenate([r.integers(0, 6, 5000), np.zeros(300, int)]).astype(np.uint32)
     starts = np.array([0, 1, 1, 2000, 5300])
-    grammar = compress(ids, starts, least=4, rounds=12)
+    grammar = compress(ids, starts, least=4)
     assert len(grammar.symbols) < len(ids) / 2
     assert (expand(grammar.symbols, grammar.rules, grammar.lengths) == ids).all()
     assert (read_slice(grammar, 3, 17, 2950) == ids[2017:4950]).all()
