@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.hamming import near_links
+from strata.llm.storage import set_aside
 from strata.session import materialize
 
 SHINGLE_WORDS = 4
@@ -88,9 +89,12 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group, with all its columns.
 
-    Of rows that repeat a ``doc_id`` one stays.  Rows without a ``doc_id`` stay.
+    Of rows that repeat a ``doc_id`` and its text one stays.  Different texts that
+    share a ``doc_id`` stay or go together, and stay if any of them is kept.  Rows
+    without a ``doc_id`` stay.
     """
     groups = near_copy_groups(documents, shingle_words, most_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = documents.join(kept, F.col("doc_id") == F.col("kept_id")).drop("kept_id").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where("doc_id is null"))
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    plain, old_names = set_aside(documents)
+    named = plain.join(kept, "doc_id", "left_semi").withColumn("text_key", F.xxhash64("text"))
+    return named.dropDuplicates(["doc_id", "text_key"]).drop("text_key").unionByName(plain.where("doc_id is null")).select(old_names)

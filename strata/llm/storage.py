@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.session import checkpoint_dir
 
@@ -25,3 +25,12 @@ def saved(df: DataFrame) -> DataFrame:
 def if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a table of fixed-width rows for a broadcast if it is small, and leave the join to Spark otherwise."""
     return F.broadcast(df) if df.count() * row_bytes <= SMALL_BYTES else df
+
+
+def set_aside(documents: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Rename all columns but ``doc_id`` and ``text``, so that none is taken for one that an operator makes.
+
+    Also gives the columns that bring the old names back.
+    """
+    new = {name: name if name in ("doc_id", "text") else f"own_{name}" for name in documents.columns}
+    return documents.withColumnsRenamed(new), [F.col(f"`{after}`").alias(before) for before, after in new.items()]
