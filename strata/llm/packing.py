@@ -32,6 +32,8 @@ from strata.llm.words import parts
 SEQUENCE_TOKENS = 4096
 #: Tokens of a block; a block ends with the first document that reaches it.
 BLOCK_TOKENS = 2_000_000
+#: Bytes of text encoded at a time, which bounds a worker's memory.
+TEXT_BYTES = 2_000_000
 #: Attention's share of the work per token and per token attended to, against a
 #: linear part of 1; 1 / (6 * width) for a transformer layer 2,048 wide.
 QUADRATIC_COST = 1 / 12_288
@@ -129,7 +131,7 @@ def pack_documents(
             kinds = [pa.int64()] * 8 + [pa.float64()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-        for batch in (part for whole in batches for part in parts(whole)):
+        for batch in (part for whole in batches for part in parts(whole, most=TEXT_BYTES)):
             ids, starts = encode(batch.column("text"), end_id)
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 doc_ids.append(doc_id)
