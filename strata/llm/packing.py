@@ -33,7 +33,7 @@ SEQUENCE_TOKENS = 4096
 #: Tokens of a block; a block ends with the first document that reaches it.
 BLOCK_TOKENS = 2_000_000
 #: Bytes of text encoded at a time, which bounds a worker's memory.
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 4_000_000
 #: Attention's share of the work per token and per token attended to, against a
 #: linear part of 1; 1 / (6 * width) for a transformer layer 2,048 wide.
 QUADRATIC_COST = 1 / 12_288

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from strata.llm.words import gather, lower_ascii, split_words
 
 #: Pieces in each of the two halves of a worker's memory; bounds the memory, not the results.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: A letter before a punctuation mark, which tokens never join.  Contractions need the apostrophe, special tokens the bar.
 WORD_END = r"(\pL)([!-&(-/:-@\[-`{}~])"
 #: Ids are stored and checksummed as little-endian unsigned 32-bit integers.
