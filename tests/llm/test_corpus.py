@@ -116,7 +116,7 @@ def test_lines_stay_in_their_first_place(spark, nothing):
     line = prose(5, 60)
     changed = line.rsplit(" ", 1)[0] + " other"
     rows = [(1, f"{line}\n{prose(6)}"), (2, f"{prose(7)}\n{line.upper()}.\nShort one"), (3, changed), (4, None), (5, ""), (6, "Short one"), (2, "x y z w")]
-    got = drop_repeated_lines(spark.createDataFrame([(i, t, "x", 1, None) for i, t in rows], ODD_COLUMNS), most_bits=6)
+    got = drop_repeated_lines(spark.createDataFrame([(i, t, "x", 1, None) for i, t in rows], ODD_COLUMNS), least_words=3)
     found = {(r["doc_id"], r["dropped_lines"]): r["text"] for r in got.collect()}
     assert found == {
         (1, 0): rows[0][1], (2, 1): f"{prose(7)}\nShort one", (3, 1): "", (4, 0): None, (5, 0): "", (6, 0): "Short one", (2, 0): "x y z w"
