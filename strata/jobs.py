@@ -443,6 +443,11 @@ def trending_price_effect(spark: SparkSession, folder: str) -> DataFrame:
 # --- views ---------------------------------------------------------------
 
 
+def book_work_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest listing of every work under each subject."""
+    return records.latest_listings(_read(spark, folder, "book_works"))
+
+
 def books_by_subject(spark, folder):
     """Books, earliest and latest publication year per subject."""
     return views.books_by_subject(_read(spark, folder, "book_works"))
