@@ -7,11 +7,13 @@ import json
 import math
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.functions.json import LEAVES, PART_TEXT, flatten_py, in_parts, page_records
 from strata.functions.names import clean_name
 from strata.operators import cleaning, records
 from strata.plans.notebooks import records_as_columns
@@ -263,3 +265,20 @@ def test_jobs_report_removed_rows(spark, sf0001):
     removed = Observation()
     groups = jobs.dedupe_rows(spark, sf0001, removed).collect()
     assert removed.get["removed"] == sum(r["copies"] for r in groups) - len(groups)
+
+
+def test_many_values_of_a_text_leave_in_small_parts():
+    record = '{"id":"coin","roi":{"times":1.5,"currency":"usd"},"tags":["a","b"]}'
+    records = pa.array([record] * 20_000 + [None, "no JSON"])
+    parts = list(in_parts(iter([(records,)]), flatten_py, LEAVES))
+    assert max(map(len, parts)) <= PART_TEXT // len(record) + 1
+    leaves = pa.chunked_array(parts).to_pylist()
+    assert len(leaves) == len(records)
+    assert leaves[-2:] == [None, None]
+    assert [tuple(leaf.values()) for leaf in leaves[0]] == flatten_py(record)
+
+
+def test_pages_of_one_batch_keep_their_own_records(spark):
+    pages = spark.createDataFrame([(i, f'[{{"a":{i}}},"{"x" * 2000}"]' if i % 7 else None) for i in range(1000)], "i int, body string")
+    got = pages.coalesce(1).select("i", page_records(F.col("body"), F.lit("page"), F.lit("results")).alias("r")).collect()
+    assert all(row["r"] == ([f'{{"a":{row["i"]}}}', f'"{"x" * 2000}"'] if row["i"] % 7 else None) for row in got)
