@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from strata.llm.line_dedup import drop_repeated_lines
+import pyarrow as pa
+
+from strata.llm.line_dedup import drop_repeated_lines, line_features
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -50,6 +52,23 @@ def test_finds_the_lines_that_comparing_all_pairs_finds(spark):
     assert len(found) >= 0.98 * len(repeats)
 
 
+def test_every_two_similar_lines_share_a_block():
+    dice = random.Random(11)
+    missed = []
+    for length in [*range(4, 80)] * 15:
+        line = [f"word{dice.randrange(10 ** dice.randrange(1, 6))}" for _ in range(length)]
+        other, apart = list(line), 5
+        # Edits as far apart as the least similarity allows spoil most blocks.
+        for at in reversed(range(dice.randrange(apart), length, apart)):
+            other[at : at + dice.choice([0, 1, 1])] = dice.choice([[], [f"new{at}"]])
+        edits = word_edits(line, other)
+        if line != other and edits <= 0.2 * max(len(line), len(other)) + 1e-9:
+            a, b = line_features(pa.array([" ".join(line), " ".join(other)])).blocks.to_pylist()
+            missed.append(not set(a) & set(b))
+    assert len(missed) > 500
+    assert not any(missed)
+
+
 def test_short_lines_repeat_only_exactly_and_blank_lines_stay(spark):
     rows = [(1, "Menu\n\nRead more"), (2, "menu!\n\nRead this"), (3, "---\n\nRead more\nread more")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
