@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
-from strata.llm.line_dedup import drop_repeated_lines, line_features
+from strata.llm.line_dedup import drop_repeated_lines, first_blocks, line_features, word_codes
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -69,6 +70,15 @@ def test_every_two_similar_lines_share_a_block():
     assert not any(missed)
 
 
+def test_a_frequent_pair_of_long_words_does_not_bring_unlike_lines_together():
+    texts = [" ".join(f"{letter}{i}" for letter in "abcdefghij") + " international organisation" for i in range(200)]
+    lines = line_features(pa.array(texts))
+    frequency = np.bincount(word_codes(lines.words, lines.second)[0], minlength=1 << 16)
+    line, blocks = first_blocks(lines.words, lines.second, frequency, 0.8)
+    assert set(line) == set(range(200))
+    assert len(set(blocks)) == len(blocks)
+
+
 def test_short_lines_repeat_only_exactly_and_blank_lines_stay(spark):
     rows = [(1, "Menu\n\nRead more"), (2, "menu!\n\nRead this"), (3, "---\n\nRead more\nread more")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
