@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from strata.llm.line_dedup import drop_repeated_lines, first_blocks, line_features, word_codes
+from strata.llm.line_dedup import drop_repeated_lines, first_blocks, line_features, near_another, word_codes
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -79,6 +79,14 @@ def test_a_frequent_pair_of_long_words_does_not_bring_unlike_lines_together():
     assert len(set(blocks)) == len(blocks)
 
 
+def test_only_lines_of_fitting_length_and_simhash_stay_in_a_bucket():
+    buckets = np.array([1, 2, 2, 2, 3, 3, 4, 4])
+    lengths = np.array([9, 10, 12, 30, 10, 10, 5, 5])
+    simhashes = np.array([0, 0, 1, 0, 0, 2**40 - 1, 7, 7], np.uint64)
+    assert near_another(buckets, lengths, simhashes, 24, 0.8).tolist() == [1, 2, 6, 7]
+    assert not len(near_another(buckets[:0], lengths[:0], simhashes[:0], 24, 0.8))
+
+
 def test_short_lines_repeat_only_exactly_and_blank_lines_stay(spark):
     rows = [(1, "Menu\n\nRead more"), (2, "menu!\n\nRead this"), (3, "---\n\nRead more\nread more")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
