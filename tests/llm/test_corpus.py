@@ -227,6 +227,16 @@ def test_licence_notices_without_keywords_and_over_several_lines(spark, document
     assert got == {(80, 1): "gpl", (81, 1): "mit", (82, 2): "gpl", (83, 1): "mit"}
 
 
+def test_licence_classifier_learns_from_every_document(spark):
+    # One text among thousands has half of all lines, and they sound like a notice.
+    usual = "this project is under the terms of public water"
+    rows = spark.range(3000).select("id", F.lit("ka lo mi").alias("text"))
+    long = spark.createDataFrame([(3000, "\n".join([usual] * 3000)), (3001, f"A driving licence: {usual}")], "id long, text string")
+    found = find_licences(rows.union(long).toDF("doc_id", "text")).collect()
+    assert [(r["doc_id"], r["licence"]) for r in found] == [(3001, "unknown")]
+    assert found[0]["probability"] < 0.5
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     # Calls made up for the test, some of them wrong on purpose.
     calls = spark.createDataFrame(
