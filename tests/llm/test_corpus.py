@@ -184,6 +184,14 @@ def test_symbols_of_a_context_share_one_probability(documents):
     assert np.isclose((10 ** pitman_yor.log_probability(context | np.arange(256, dtype=np.uint64), model)).sum(), 1)
 
 
+def test_a_context_seen_once_in_a_large_corpus_is_known(spark):
+    # Made-up words: one text among many others, and the same text again, not learned.
+    once = "zqxjkvwpyf gbhzqkxjvw"
+    rows = [(i, f"{'kalo miru ' * 1000}", False) for i in range(120)] + [(1000, once, False), (1001, once, True)]
+    scores = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, out boolean"), "out").collect()}
+    assert np.isclose(scores[1001], scores[1000]) and scores[1001] > -0.8 * len(once)
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = np.random.default_rng(3)
     plain = r.normal(size=(400, 24)).astype(np.float32)
